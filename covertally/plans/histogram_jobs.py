@@ -166,3 +166,142 @@ def distinct_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     zones = zone_cell_areas(spark, tables_dir).where(F.col("zone").isNotNull()).select(
         F.lit("zone").alias("kind"), F.col("zone").alias("value"))
     return cats.unionByName(uses).unionByName(zones).distinct()
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the jobs above return; the tests compare them.
+
+
+def _frac(n: str, total: str) -> str:
+    a, b = f"(200 * ({n}) + ({total}))", f"(2 * ({total}))"
+    return f"CAST(CAST(({a} - ((({a} % {b}) + {b}) % {b})) // {b} AS DECIMAL(20,0)) * 0.01 AS DECIMAL(6,2))"
+
+
+_VALID = "cell <> 'no data' AND unit <> 'no data' AND county <> 'no data' AND unit <> ''"
+_ZONE = ("unit || CASE WHEN regexp_full_match(county, '[0-9]+') "
+         "THEN lpad(CAST(CAST(county AS HUGEINT) // 2 + 1 AS VARCHAR), 2, '0') END")
+
+DROP_NULL_KEYS_SQL = "SELECT * FROM cover_hist WHERE county_cat IS NOT NULL AND unit_cat IS NOT NULL AND cell_cat IS NOT NULL"
+DROP_SENTINELS_SQL = f"SELECT * FROM cover_hist WHERE {_VALID}"
+COUNTS_TO_AREA_SQL = "SELECT county, unit, cell, code, n, CAST(n * 900 AS BIGINT) AS m2 FROM cover_hist"
+PIECE_TOTALS_SQL = "SELECT cell, unit, county, CAST(SUM(n) AS BIGINT) AS total FROM cover_hist GROUP BY cell, unit, county"
+ATTACH_TOTALS_SQL = (
+    "SELECT county, unit, cell, code, n, CAST(SUM(n) OVER (PARTITION BY cell, unit, county) AS BIGINT) AS total "
+    "FROM cover_hist"
+)
+ATTACH_LEGEND_SQL = "SELECT h.*, l.major, l.class FROM cover_hist h JOIN cover_legend l ON h.code = l.code"
+RECLASSIFY_SQL = (
+    "SELECT h.county, h.unit, h.cell, h.code, h.n, l.major, g.land_use FROM cover_hist h "
+    "JOIN cover_legend l ON h.code = l.code JOIN use_groups g ON l.major = g.major"
+)
+FRACTION_SQL = f"""
+WITH p AS (SELECT cell, unit, county, code, SUM(n) AS n FROM cover_hist GROUP BY ALL),
+t AS (SELECT *, SUM(n) OVER (PARTITION BY cell, unit, county) AS total FROM p)
+SELECT cell, unit, county, code, CAST(n AS BIGINT) AS n, {_frac('n', 'total')} AS fraction FROM t
+"""
+
+
+def _level_fractions(level: str, where: str = "TRUE", keys: str = "cell, unit, county") -> str:
+    return f"""
+WITH h AS (SELECT * FROM cover_hist WHERE {where}),
+t AS (SELECT {keys}, SUM(n) AS total FROM h GROUP BY ALL),
+m AS (SELECT {', '.join('h.' + k.strip() for k in keys.split(','))}, l.{level}, SUM(h.n) AS n
+      FROM h JOIN cover_legend l ON h.code = l.code GROUP BY ALL)
+SELECT {', '.join('m.' + k.strip() for k in keys.split(','))}, m.{level}, CAST(m.n AS BIGINT) AS n,
+       {_frac('m.n', 't.total')} AS fraction
+FROM m JOIN t USING ({keys})
+"""
+
+
+MAJOR_FRACTIONS_SQL = _level_fractions("major")
+CLASS_FRACTIONS_SQL = _level_fractions("class")
+UNIT_CELL_FRACTIONS_SQL = _level_fractions(
+    "major", "cell <> 'no data' AND unit <> 'no data' AND unit <> ''", "cell, unit")
+
+_USES = ["Ag", "NV", "Urban", "Water", "Wetlands"]
+_USE_COUNTS = f"""
+WITH h AS (SELECT * FROM cover_hist WHERE {_VALID}),
+j AS (SELECT h.cell, h.unit, h.county, h.n, l.code AS lcode, g.land_use FROM h
+      LEFT JOIN cover_legend l ON h.code = l.code LEFT JOIN use_groups g ON l.major = g.major),
+w AS (SELECT cell, unit, county, SUM(n) AS total, COUNT(lcode) AS legend_rows,
+      {', '.join(f"SUM(CASE WHEN land_use = '{u}' THEN n END) AS {u.lower()}" for u in _USES)}
+      FROM j GROUP BY cell, unit, county)
+"""
+LAND_USE_CROSSTAB_SQL = _USE_COUNTS + (
+    "SELECT cell, unit, county, "
+    + ", ".join(f"CAST({u.lower()} AS BIGINT) AS {u.lower()}" for u in _USES)
+    + " FROM w WHERE legend_rows > 0"
+)
+FILL_ABSENT_SQL = _USE_COUNTS + (
+    "SELECT cell, unit, county, "
+    + ", ".join(f"CAST(COALESCE({u.lower()}, 0) AS BIGINT) AS {u.lower()}" for u in _USES)
+    + " FROM w WHERE legend_rows > 0"
+)
+PRESENCE_FLAGS_SQL = _USE_COUNTS + (
+    "SELECT cell, unit, county, "
+    + ", ".join(f"CASE WHEN COALESCE({u}, 0) <> 0 THEN 1 ELSE 0 END AS has_{u}"
+                for u in ["ag", "urban", "nv", "water", "wetlands"])
+    + " FROM w WHERE legend_rows > 0"
+)
+ZONE_CELL_AREAS_SQL = _USE_COUNTS + f"""
+SELECT {_ZONE} AS zone, cell, CAST(total * 900 AS BIGINT) AS total_m2,
+{', '.join(f"CAST(COALESCE({u}, 0) * 900 AS BIGINT) AS {u}_m2" for u in ["ag", "urban", "nv", "water", "wetlands"])},
+{', '.join(f"CASE WHEN COALESCE({u}, 0) <> 0 THEN 1 ELSE 0 END AS has_{u}" for u in ["ag", "urban", "nv", "water", "wetlands"])}
+FROM w WHERE legend_rows > 0
+"""
+LAND_USE_COUNTS_SQL = f"""
+SELECT h.cell, h.unit, h.county, g.land_use, CAST(SUM(h.n) AS BIGINT) AS n FROM cover_hist h
+JOIN cover_legend l ON h.code = l.code JOIN use_groups g ON l.major = g.major GROUP BY ALL
+"""
+ORDER_REPORT_SQL = f"""
+WITH c AS ({LAND_USE_COUNTS_SQL})
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY county COLLATE "C", unit COLLATE "C", cell COLLATE "C", land_use COLLATE "C") AS BIGINT) AS pos,
+       county, unit, cell, land_use, n FROM c
+"""
+COUNTY_USE_ACRES_SQL = f"""
+SELECT h.county, g.land_use, CAST(SUM(h.n) * 900 AS BIGINT) AS m2,
+       CAST(ROUND(SUM(h.n) * 900 / 4046.86, 1) AS DECIMAL(12,1)) AS acres
+FROM cover_hist h JOIN cover_legend l ON h.code = l.code JOIN use_groups g ON l.major = g.major
+WHERE h.{_VALID.replace(' AND ', ' AND h.')} GROUP BY ALL
+"""
+COUNTY_NUMBER_SQL = """
+WITH v AS (SELECT county FROM cover_hist UNION SELECT county FROM county_shapes)
+SELECT county, CASE WHEN regexp_full_match(county, '[0-9]+')
+       THEN lpad(CAST(CAST(county AS HUGEINT) // 2 + 1 AS VARCHAR), 2, '0') END AS county_number FROM v
+"""
+
+
+def _crosstab(level: str, cats: list[tuple[str, str]]) -> str:
+    cols = ", ".join(
+        f"{_frac(f'SUM(CASE WHEN l.{level} = ' + repr(c).replace(chr(34), chr(39)) + ' THEN h.n END)', 'SUM(h.n)')} AS {name}"
+        for c, name in cats
+    )
+    return f"""
+SELECT h.cell, h.unit, h.county, {cols}
+FROM cover_hist h LEFT JOIN cover_legend l ON h.code = l.code
+WHERE h.{_VALID.replace(' AND ', ' AND h.')}
+GROUP BY h.cell, h.unit, h.county HAVING COUNT(l.code) > 0
+"""
+
+
+# The eight major groups and sixteen classes of the cover legend with their
+# report column names.
+MAJOR_COLUMNS = [
+    ("Barren", "barren"), ("Developed", "developed"), ("Forest", "forest"), ("Herbaceous", "herbaceous"),
+    ("Planted/Cultivated", "planted_cultivated"), ("Shrubland", "shrubland"), ("Water", "water"),
+    ("Wetlands", "wetlands"),
+]
+CLASS_COLUMNS = [
+    ("Barren Land (Rock/Sand/Clay)", "barren_land_rock_sand_clay"), ("Cultivated Crops", "cultivated_crops"),
+    ("Deciduous Forest", "deciduous_forest"), ("Developed High Intensity", "developed_high_intensity"),
+    ("Developed, Low Intensity", "developed_low_intensity"),
+    ("Developed, Medium Intensity", "developed_medium_intensity"),
+    ("Developed, Open Space", "developed_open_space"),
+    ("Emergent Herbaceous Wetlands", "emergent_herbaceous_wetlands"), ("Evergreen Forest", "evergreen_forest"),
+    ("Grassland/Herbaceous", "grassland_herbaceous"), ("Mixed Forest", "mixed_forest"),
+    ("Open Water", "open_water"), ("Pasture/Hay", "pasture_hay"), ("Perennial Ice/Snow", "perennial_ice_snow"),
+    ("Shrub/Scrub", "shrub_scrub"), ("Woody Wetlands", "woody_wetlands"),
+]
+MAJOR_CROSSTAB_SQL = _crosstab("major", MAJOR_COLUMNS)
+CLASS_CROSSTAB_SQL = _crosstab("class", CLASS_COLUMNS)

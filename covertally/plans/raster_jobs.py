@@ -152,3 +152,83 @@ def apply_mask_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], "row int, col int, value int")
     slices = R.tile_slices(iv.select("row", "a", "b"), R.clean_tiles(t.raster_tiles), widths)
     return R.slice_pixels(slices).select("row", "col", "value")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements that state what the raster jobs return.  The polygon
+# tests are brute force: every pixel centre of a polygon's box is tested
+# against every edge crossing its row, independently of the span algorithm.
+
+_X0, _Y0 = -2361585, 1240215
+
+RASTER_PIXELS_SQL = """
+WITH t AS (SELECT DISTINCT ON (tile_row, tile_col) * FROM raster_tiles
+           WHERE width > 0 AND len("values") > 0 AND len("values") % width = 0),
+p AS (SELECT tile_row, tile_col, width, unnest("values") AS v, unnest(range(len("values"))) AS i FROM t)
+SELECT CAST(tile_row * width + i // width AS INT) AS row, CAST(tile_col * width + i % width AS INT) AS col,
+       CASE WHEN v <> 0 THEN v END AS value FROM p
+"""
+
+
+def _inside_sql(table: str, label: str) -> str:
+    """(id, label, row, col) of lattice pixels whose centre is inside, by
+    brute-force crossing parity, keeping the highest id per pixel."""
+    return f"""
+(WITH rr AS (SELECT id, {label} AS label, unnest(rings) AS r0 FROM {table}),
+r AS (SELECT id, label, CASE WHEN len(r0) > 0 AND r0[len(r0)] <> r0[1] THEN list_append(r0, r0[1]) ELSE r0 END AS r FROM rr),
+e AS (SELECT id, label, r[i].x AS x0, r[i].y AS y0, r[i + 1].x AS x1, r[i + 1].y AS y1
+      FROM (SELECT id, label, r, unnest(range(1, len(r))) AS i FROM r WHERE len(r) > 1)),
+e2 AS (SELECT id, label, CASE WHEN y0 < y1 THEN x0 ELSE x1 END AS xl, least(y0, y1) AS yl,
+              CASE WHEN y0 < y1 THEN x1 ELSE x0 END AS xh, greatest(y0, y1) AS yh FROM e WHERE y0 <> y1),
+b AS (SELECT id, min(least(x0, x1)) AS bw, max(greatest(x0, x1)) AS be, min(least(y0, y1)) AS bs,
+             max(greatest(y0, y1)) AS bn FROM e GROUP BY id),
+rows_ AS (SELECT id, bw, be, unnest(range(CAST(floor((bs - ({_Y0})) / 30) AS BIGINT),
+                                          CAST(ceil((bn - ({_Y0})) / 30) AS BIGINT) + 1)) AS row FROM b),
+px AS (SELECT id, row, unnest(range(CAST(floor((bw - ({_X0})) / 30) AS BIGINT),
+                                    CAST(ceil((be - ({_X0})) / 30) AS BIGINT) + 1)) AS col FROM rows_),
+c AS (SELECT id, row, col, ({_X0}) + (col + 0.5) * 30 AS xc, ({_Y0}) + (row + 0.5) * 30 AS yc FROM px),
+ins AS (SELECT c.id, c.row, c.col FROM c JOIN e2 ON c.id = e2.id AND e2.yl <= c.yc AND c.yc < e2.yh
+        GROUP BY c.id, c.row, c.col
+        HAVING SUM(CASE WHEN e2.xl + (c.yc - e2.yl) * (e2.xh - e2.xl) / (e2.yh - e2.yl) <= c.xc THEN 1 ELSE 0 END) % 2 = 1),
+top AS (SELECT row, col, max(id) AS id FROM ins GROUP BY row, col)
+SELECT top.id, l.label, top.row, top.col FROM top JOIN (SELECT DISTINCT id, label FROM rr) l ON top.id = l.id)
+"""
+
+
+RASTERIZE_SQL = f"""
+SELECT CAST(row AS INT) AS row, CAST(col AS INT) AS col, id, label AS cell FROM {_inside_sql('cell_shapes', 'cell')}
+"""
+_WINDOW = f"""
+win AS (SELECT CAST(floor((min(p.x) - ({_X0})) / 30) AS BIGINT) AS c0, CAST(ceil((max(p.x) - ({_X0})) / 30) AS BIGINT) - 1 AS c1,
+               CAST(floor((min(p.y) - ({_Y0})) / 30) AS BIGINT) AS r0, CAST(ceil((max(p.y) - ({_Y0})) / 30) AS BIGINT) - 1 AS r1
+        FROM (SELECT unnest(flatten(rings)) AS p FROM cell_shapes))
+"""
+COVERAGE_MASK_SQL = f"""
+WITH {_WINDOW},
+held AS (SELECT row, col FROM {_inside_sql('county_shapes', 'county')}
+         UNION SELECT row, col FROM {_inside_sql('unit_shapes', "coalesce(unit, '')")}
+         UNION SELECT row, col FROM {_inside_sql('cell_shapes', 'cell')})
+SELECT CAST(row AS INT) AS row, CAST(col AS INT) AS col FROM held, win
+WHERE row BETWEEN r0 AND r1 AND col BETWEEN c0 AND c1
+"""
+ALIGN_RASTER_SQL = f"""
+WITH {_WINDOW}, px AS ({RASTER_PIXELS_SQL})
+SELECT row, col, value FROM px, win WHERE row BETWEEN r0 AND r1 AND col BETWEEN c0 AND c1
+"""
+ZONAL_HISTOGRAM_SQL = f"""
+WITH {_WINDOW}, px AS ({RASTER_PIXELS_SQL}),
+co AS {_inside_sql('county_shapes', 'county')},
+un AS {_inside_sql('unit_shapes', "coalesce(unit, '')")},
+ce AS {_inside_sql('cell_shapes', 'cell')}
+SELECT co.id AS county_cat, coalesce(co.label, 'no data') AS county,
+       un.id AS unit_cat, coalesce(un.label, 'no data') AS unit,
+       ce.id AS cell_cat, coalesce(ce.label, 'no data') AS cell,
+       px.value AS code, CAST(count(*) AS BIGINT) AS n
+FROM px CROSS JOIN win
+LEFT JOIN co ON px.row = co.row AND px.col = co.col
+LEFT JOIN un ON px.row = un.row AND px.col = un.col
+LEFT JOIN ce ON px.row = ce.row AND px.col = ce.col
+WHERE px.row BETWEEN r0 AND r1 AND px.col BETWEEN c0 AND c1
+  AND (co.id IS NOT NULL OR un.id IS NOT NULL OR ce.id IS NOT NULL)
+GROUP BY ALL
+"""

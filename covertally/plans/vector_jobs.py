@@ -116,3 +116,20 @@ def zone_directory_job(spark: SparkSession, tables_dir: str, state: str = DEFAUL
     """Zone directory; the overlay areas are stored as a table for reuse."""
     stored = publish(overlay_area(spark, tables_dir), storage_root(spark), "overlay_areas")
     return zone_directory(stored, state)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements that state what the extent jobs return.
+
+def _extent_sql(layer: str, table: str) -> str:
+    return (f"SELECT '{layer}' AS layer, min(p.x) AS w, min(p.y) AS s, max(p.x) AS e, max(p.y) AS n "
+            f"FROM (SELECT unnest(flatten(rings)) AS p FROM {table})")
+
+
+LAYER_EXTENT_SQL = " UNION ALL ".join(
+    _extent_sql(n, t) for n, t in [("county", "county_shapes"), ("unit", "unit_shapes"), ("cell", "cell_shapes")]
+)
+SNAP_EXTENT_SQL = f"""
+SELECT layer, 30 * floor((w - 15) / 30) + 15 AS w, 30 * floor((s - 15) / 30) + 15 AS s,
+       30 * ceil((e - 15) / 30) + 15 AS e, 30 * ceil((n - 15) / 30) + 15 AS n FROM ({LAYER_EXTENT_SQL})
+"""
