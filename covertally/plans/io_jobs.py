@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from covertally.operators import histogram as H
 from covertally.operators.audits import key_problems
@@ -38,9 +38,10 @@ def write_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_as_text(spark, path, cols)
 
 
-ZONE_CELL_SCHEMA = StructType.fromDDL(
-    "zone string, cell string, total_m2 bigint, ag_m2 bigint, urban_m2 bigint, nv_m2 bigint, water_m2 bigint, "
-    "wetlands_m2 bigint, has_ag int, has_urban int, has_nv int, has_water int, has_wetlands int"
+ZONE_CELL_SCHEMA = StructType(
+    [StructField("zone", StringType()), StructField("cell", StringType())]
+    + [StructField(c, LongType()) for c in ZONE_CELL_COLUMNS[2:8]]
+    + [StructField(c, IntegerType()) for c in ZONE_CELL_COLUMNS[8:]]
 )
 
 
