@@ -78,6 +78,9 @@ def layer_spans(layer: DataFrame, label: Column, lattice: Lattice = DEFAULT_LATT
     columns whose centres lie in that range."""
     rings = V.ring_rows(layer.select("id", label.alias("label"), "rings"), keep=["label"])
     edges = V.edge_rows(rings, keep=["id", "label"]).where(F.col("y0") != F.col("y1"))
+    # Edges fan out into one row per pixel row they cross; spread them over
+    # the cluster first, since a polygon file may arrive as a single split.
+    edges = edges.repartition("id", "k")
     lower = F.col("y0") < F.col("y1")
     e = edges.select(
         "id", "label",
@@ -163,19 +166,22 @@ def label_intervals(spans_by_layer: dict[str, DataFrame]) -> DataFrame:
     ignorenulls)` over span starts per row finds, at each boundary, the
     latest span of each layer that started at or before it."""
     names = list(spans_by_layer)
+    payload = "struct<c1:bigint,id:bigint,label:string>"
     events = None
     for name, s in spans_by_layer.items():
-        starts = s.select(
-            "row", F.col("c0").alias("pos"), F.lit(0).alias("kind"),
-            *[(F.struct(F.col("c1").alias("c1"), F.col("id").alias("id"), F.col("label").alias("label"))
-               if n == name else F.lit(None).cast("struct<c1:bigint,id:bigint,label:string>")).alias(f"_s_{n}")
-              for n in names],
+        here = F.struct(F.col("c1").alias("c1"), F.col("id").alias("id"), F.col("label").alias("label"))
+        none = F.lit(None).cast(payload)
+        # One pass per span: its start (carrying the span) and two
+        # boundaries, at the start and one past the end.
+        ev = F.array(
+            F.struct(F.col("c0").alias("pos"), F.lit(0).alias("kind"), here.alias("span")),
+            F.struct(F.col("c0").alias("pos"), F.lit(1).alias("kind"), none.alias("span")),
+            F.struct((F.col("c1") + 1).alias("pos"), F.lit(1).alias("kind"), none.alias("span")),
+        )
+        part = s.select("row", F.explode(ev).alias("ev")).select(
+            "row", F.col("ev.pos").alias("pos"), F.col("ev.kind").alias("kind"),
+            *[(F.col("ev.span") if n == name else F.lit(None).cast(payload)).alias(f"_s_{n}") for n in names],
         )
-        ends = s.select("row", F.col("c0").alias("pos"), F.lit(1).alias("kind"),
-                        *[F.lit(None).cast("struct<c1:bigint,id:bigint,label:string>").alias(f"_s_{n}") for n in names])
-        ends2 = s.select("row", (F.col("c1") + 1).alias("pos"), F.lit(1).alias("kind"),
-                         *[F.lit(None).cast("struct<c1:bigint,id:bigint,label:string>").alias(f"_s_{n}") for n in names])
-        part = starts.unionByName(ends).unionByName(ends2)
         events = part if events is None else events.unionByName(part)
     w = Window.partitionBy("row").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cur = events.select(

@@ -78,9 +78,11 @@ def ring_rows(layer: DataFrame, keep: list[str] | None = None) -> DataFrame:
     repeats removed), plus `keep` columns."""
     keep = keep or []
     exploded = layer.select("id", *keep, F.posexplode("rings").alias("ring", "raw"))
-    return exploded.select(
-        "id", *keep, "ring", "raw",
-        F.expr(_sql(_DEDUP, closed("raw"))).alias("pts"),
+    # Two steps, so the lambda below reads the closed ring as a column
+    # instead of rebuilding it for every vertex.
+    closed_rings = exploded.select("id", *keep, "ring", "raw", F.expr(closed("raw")).alias("_closed"))
+    return closed_rings.select(
+        "id", *keep, "ring", "raw", F.expr(_sql(_DEDUP, "_closed")).alias("pts"),
     )
 
 
@@ -94,7 +96,9 @@ def edge_rows(rings: DataFrame, pts: str = "pts", keep: list[str] | None = None)
             f"i -> named_struct('k', i, 'a', {pts}[i], 'b', {pts}[i + 1])))"
         ).alias("_e"),
     )
-    return e.select(*keep, F.explode("_e").alias("_e")).select(
+    # explode_outer keeps the optimizer from copying the edge expression into
+    # an inferred non-empty filter; empty rings give one null row, dropped.
+    return e.select(*keep, F.explode_outer("_e").alias("_e")).where(F.col("_e").isNotNull()).select(
         *keep,
         F.col("_e.k").alias("k"),
         F.col("_e.a.x").alias("x0"), F.col("_e.a.y").alias("y0"),
