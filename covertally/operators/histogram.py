@@ -88,7 +88,7 @@ def reclassify(hist: DataFrame, legend: DataFrame, use_groups: DataFrame) -> Dat
     """Histogram rows with major group and land use; rows whose code or
     major has no lookup entry drop out."""
     lookup = bounded_broadcast(
-        legend.select("code", "major").join(use_groups.select("major", "land_use"), "major", "inner")
+        legend.select("code", "major").join(bounded_broadcast(use_groups.select("major", "land_use")), "major", "inner")
     )
     return hist.join(lookup, "code", "inner").select(
         "county", "unit", "cell", "code", "n", "major", "land_use"
@@ -102,7 +102,7 @@ def code_lookup(legend: DataFrame, use_groups: DataFrame | None = None) -> DataF
     still count as legend codes."""
     lk = legend.select("code", "major", "class", F.lit(True).alias("in_legend"))
     if use_groups is not None:
-        lk = lk.join(use_groups.select("major", "land_use"), "major", "left")
+        lk = lk.join(bounded_broadcast(use_groups.select("major", "land_use")), "major", "left")
     return bounded_broadcast(lk)
 
 
