@@ -104,8 +104,9 @@ def presence(x) -> Column:
 
 
 def trim_spaces(x) -> Column:
-    """Remove leading and trailing space characters only (tabs stay)."""
-    return F.regexp_replace(_col(x), r"^ +| +$", "")
+    """Remove leading and trailing space characters only (tabs stay);
+    Spark's trim strips the space character alone."""
+    return F.trim(_col(x))
 
 
 def pad_zone(x) -> Column:
