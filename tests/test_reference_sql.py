@@ -2,6 +2,7 @@
 
 import pytest
 
+from covertally.plans import audit_jobs as A
 from covertally.plans import histogram_jobs as H
 from covertally.plans import legacy_jobs as L
 from covertally.plans import raster_jobs as R
@@ -46,6 +47,9 @@ CASES = [
     (R.rasterize_job, R.RASTERIZE_SQL),
     (R.coverage_mask_job, R.COVERAGE_MASK_SQL),
     (R.zonal_histogram_job, R.ZONAL_HISTOGRAM_SQL),
+    (A.histogram_quarantine_job, A.HISTOGRAM_QUARANTINE_SQL),
+    (A.key_violations_job, A.KEY_VIOLATIONS_SQL),
+    (A.tile_audit_job, A.TILE_AUDIT_SQL),
 ]
 
 
