@@ -168,6 +168,23 @@ def distinct_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cats.unionByName(uses).unionByName(zones).distinct()
 
 
+def label_skew_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and pixels per county, unit and cell label of the histogram,
+    with each label's share of its level's rows: the hot keys that decide
+    shuffle partition sizes and whether a report needs salting."""
+    hist = Tables(spark, tables_dir).cover_hist
+    per = None
+    for level in ("county", "unit", "cell"):
+        p = hist.groupBy(F.col(level).alias("label")).agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("n").cast("long").alias("pixels")
+        ).select(F.lit(level).alias("level"), "label", "rows", "pixels")
+        per = p if per is None else per.unionByName(p)
+    totals = per.groupBy("level").agg(F.sum("rows").alias("_all"))
+    return per.join(F.broadcast(totals), "level").select(
+        "level", "label", "rows", "pixels", (F.col("rows") / F.col("_all")).alias("row_share")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables (registered as views under their
 # names) that state what the jobs above return; the tests compare them.
@@ -305,3 +322,12 @@ CLASS_COLUMNS = [
 ]
 MAJOR_CROSSTAB_SQL = _crosstab("major", MAJOR_COLUMNS)
 CLASS_CROSSTAB_SQL = _crosstab("class", CLASS_COLUMNS)
+
+LABEL_SKEW_SQL = """
+WITH per AS (
+  SELECT 'county' AS level, county AS label, count(*) AS rows, CAST(sum(n) AS BIGINT) AS pixels FROM cover_hist GROUP BY county
+  UNION ALL SELECT 'unit', unit, count(*), CAST(sum(n) AS BIGINT) FROM cover_hist GROUP BY unit
+  UNION ALL SELECT 'cell', cell, count(*), CAST(sum(n) AS BIGINT) FROM cover_hist GROUP BY cell)
+SELECT level, label, CAST(rows AS BIGINT) AS rows, pixels,
+       rows / sum(rows) OVER (PARTITION BY level) AS row_share FROM per
+"""

@@ -30,6 +30,7 @@ CASES = [
     (H.unit_cell_fractions_job, H.UNIT_CELL_FRACTIONS_SQL),
     (H.county_use_acres_job, H.COUNTY_USE_ACRES_SQL),
     (H.county_number_job, H.COUNTY_NUMBER_SQL),
+    (H.label_skew_job, H.LABEL_SKEW_SQL),
     (H.zone_cell_areas_job, H.ZONE_CELL_AREAS_SQL),
     (L.legacy_area_load_job, L.LEGACY_AREA_LOAD_SQL),
     (L.normalize_ids_job, L.NORMALIZE_IDS_SQL),
