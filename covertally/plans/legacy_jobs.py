@@ -4,10 +4,11 @@ derived from the histogram.  Each takes (spark, tables_dir)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covertally.operators import legacy as L
 from covertally.plans.histogram_jobs import zone_cell_areas
-from covertally.sources.catalog import publish, storage_root
+from covertally.sources.catalog import checkpoint_dir, publish, storage_root
 from covertally.sources.tables import Tables
 
 
@@ -19,8 +20,12 @@ def legacy_area_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed legacy table, stored with its quarantine of unparsable lines."""
     lines = Tables(spark, tables_dir).legacy_lines
     root = storage_root(spark)
-    publish(L.legacy_quarantine(lines), root, "legacy_quarantine")
-    return publish(L.legacy_area_load(lines), root, "legacy_areas")
+    # Parse once; both outputs read the checkpointed lines.
+    checkpoint_dir(spark)
+    parsed = L.parse_lines(lines).checkpoint()
+    publish(parsed.where(F.col("problem").isNotNull()).select("file", "line_no", "line", "problem"),
+            root, "legacy_quarantine")
+    return publish(parsed.where(F.col("problem").isNull()).select(*L.LEGACY_COLUMNS), root, "legacy_areas")
 
 
 def normalize_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
