@@ -110,3 +110,14 @@ def test_conus_albers_origin_is_at_its_reference_point(spark):
     df = spark.createDataFrame([(math.radians(23.0), math.radians(-96.0))], "phi double, lam double")
     r = df.select(F.expr(forward_sql(CONUS_ALBERS, "struct(phi, lam)")).alias("p")).collect()[0].p
     assert r.x == pytest.approx(0.0, abs=1e-6) and r.y == pytest.approx(0.0, abs=1e-6)
+
+
+def test_overlay_and_raster_plans_have_no_cartesian_or_nested_loop_join(spark):
+    names = ["square", "ell", "triangle", "strip"]
+    overlay = V.overlay_pairs(X.shapes(spark, names), X.shapes(spark, names))
+    plans = [overlay._jdf.queryExecution().executedPlan().toString()]
+    plans.append(R.label_intervals({"cell": R.rasterize(X.shapes(spark, names), F.col("cell"), GRID15)})
+                 ._jdf.queryExecution().executedPlan().toString())
+    for plan in plans:
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
