@@ -270,7 +270,9 @@ def tile_slices(iv: DataFrame, tiles: DataFrame, widths: list[int]) -> DataFrame
 def slice_pixels(slices: DataFrame) -> DataFrame:
     """One row per pixel of each slice: (row, col, value) plus label columns."""
     keep = [c for c in slices.columns if c not in ("row", "a", "b", "vals")]
-    e = slices.select("row", "a", *keep, F.posexplode("vals").alias("i", "v"))
+    # Slices are never empty (a <= b), so the outer explode yields the same
+    # rows while keeping the slice expression out of the join condition.
+    e = slices.select("row", "a", *keep, F.posexplode_outer("vals").alias("i", "v"))
     return e.select(
         F.col("row").cast("int").alias("row"),
         (F.col("a") + F.col("i")).cast("int").alias("col"),
@@ -281,7 +283,7 @@ def slice_pixels(slices: DataFrame) -> DataFrame:
 
 def count_slices(slices: DataFrame, keys: list[str]) -> DataFrame:
     """Pixel counts per `keys` and code (null for no data)."""
-    e = slices.select(*keys, F.explode("vals").alias("v"))
+    e = slices.select(*keys, F.explode_outer("vals").alias("v"))
     return e.select(*keys, F.when(F.col("v") != 0, F.col("v")).alias("code")).groupBy(*keys, "code").agg(
         F.count(F.lit(1)).alias("n")
     )
