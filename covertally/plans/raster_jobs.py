@@ -232,3 +232,13 @@ WHERE px.row BETWEEN r0 AND r1 AND px.col BETWEEN c0 AND c1
   AND (co.id IS NOT NULL OR un.id IS NOT NULL OR ce.id IS NOT NULL)
 GROUP BY ALL
 """
+APPLY_MASK_SQL = f"""
+WITH px AS ({RASTER_PIXELS_SQL}), m AS ({COVERAGE_MASK_SQL})
+SELECT px.row, px.col, px.value FROM px JOIN m ON px.row = m.row AND px.col = m.col
+"""
+JOINT_HISTOGRAM_SQL = f"""
+WITH z AS ({ZONAL_HISTOGRAM_SQL})
+SELECT z.county, z.unit, z.cell, z.code, coalesce(l.class, 'no data') AS code_label, CAST(sum(z.n) AS BIGINT) AS n
+FROM z LEFT JOIN cover_legend l ON z.code = l.code
+GROUP BY z.county, z.unit, z.cell, z.code, l.class
+"""

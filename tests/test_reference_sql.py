@@ -48,6 +48,8 @@ CASES = [
     (R.rasterize_job, R.RASTERIZE_SQL),
     (R.coverage_mask_job, R.COVERAGE_MASK_SQL),
     (R.zonal_histogram_job, R.ZONAL_HISTOGRAM_SQL),
+    (R.apply_mask_job, R.APPLY_MASK_SQL),
+    (R.joint_histogram_job, R.JOINT_HISTOGRAM_SQL),
     (A.histogram_quarantine_job, A.HISTOGRAM_QUARANTINE_SQL),
     (A.key_violations_job, A.KEY_VIOLATIONS_SQL),
     (A.tile_audit_job, A.TILE_AUDIT_SQL),
