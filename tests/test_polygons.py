@@ -121,3 +121,43 @@ def test_overlay_and_raster_plans_have_no_cartesian_or_nested_loop_join(spark):
     for plan in plans:
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _python_reproject(src, dst, x, y):
+    """Independent per-point reprojection: the inverse is solved by
+    iterating the latitude equation to convergence."""
+    k = src.constants
+    e, e2, a = src.e, src.e2, src.a
+    xx, yy = x - src.false_easting, y - src.false_northing
+    rho = math.hypot(xx, k["rho0"] - yy)
+    theta = math.atan2(xx, k["rho0"] - yy)
+    q = (k["C"] - rho * rho * k["n"] * k["n"] / (a * a)) / k["n"]
+    phi = math.asin(q / 2)
+    for _ in range(50):
+        s = math.sin(phi)
+        step = (1 - e2 * s * s) ** 2 / (2 * math.cos(phi)) * (
+            q / (1 - e2) - s / (1 - e2 * s * s) + (1 / (2 * e)) * math.log((1 - e * s) / (1 + e * s)))
+        phi += step
+        if abs(step) < 1e-15:
+            break
+    lam = k["lam0"] + theta / k["n"]
+    kd = dst.constants
+    rho2 = a * math.sqrt(kd["C"] - kd["n"] * dst._q(phi)) / kd["n"]
+    th2 = kd["n"] * (lam - kd["lam0"])
+    return rho2 * math.sin(th2) + dst.false_easting, kd["rho0"] - rho2 * math.cos(th2) + dst.false_northing
+
+
+def test_reprojection_matches_iterative_inverse(spark, data_root):
+    from covertally.plans.vector_jobs import reproject_layer_job
+    from covertally.sources.tables import Tables
+
+    d = f"{data_root}/sf0.001"
+    src = {r.id: r.rings for r in Tables(spark, d).county_shapes.collect()}
+    out = reproject_layer_job(spark, d).collect()
+    assert len(out) == len(src)
+    for r in out[:10]:
+        for ring_in, ring_out in zip(src[r.id], r.rings):
+            assert len(ring_in) == len(ring_out)
+            for p, q in zip(ring_in, ring_out):
+                ex, ey = _python_reproject(CONUS_ALBERS, CALIFORNIA_ALBERS, p.x, p.y)
+                assert q.x == pytest.approx(ex, abs=1e-3) and q.y == pytest.approx(ey, abs=1e-3)
