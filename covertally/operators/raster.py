@@ -67,23 +67,25 @@ def tile_widths(tiles: DataFrame, max_values: int = 64) -> list[int]:
 
 # ---------------------------------------------------------------- spans
 
-def layer_spans(layer: DataFrame, label: Column, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
-    """Rasterize polygons into spans (id, label, row, c0, c1).
+def stacked_spans(layers: DataFrame, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
+    """Rasterize polygons of one or more layers into spans (layer, id,
+    label, row, c0, c1).  `layers` has columns layer, id, label, rings.
 
     A pixel is inside when its centre, nudged by (e, e*e) for vanishing
     e > 0, is inside by the even-odd rule: an edge crosses pixel row r when
     its lower end is at or below the row's centre line and its upper end
     above; crossings are computed from the lower end so neighbours sharing
     an edge agree; sorted crossings pair up as [xa, xb), covering the
-    columns whose centres lie in that range."""
-    rings = V.ring_rows(layer.select("id", label.alias("label"), "rings"), keep=["label"])
-    edges = V.edge_rows(rings, keep=["id", "label"]).where(F.col("y0") != F.col("y1"))
+    columns whose centres lie in that range.  All layers go through the
+    same stages together, keyed by `layer`."""
+    rings = V.ring_rows(layers.select("id", "layer", "label", "rings"), keep=["layer", "label"])
+    edges = V.edge_rows(rings, keep=["layer", "id", "label"]).where(F.col("y0") != F.col("y1"))
     # Edges fan out into one row per pixel row they cross; spread them over
     # the cluster first, since a polygon file may arrive as a single split.
-    edges = edges.repartition("id", "k")
+    edges = edges.repartition("layer", "id", "k")
     lower = F.col("y0") < F.col("y1")
     e = edges.select(
-        "id", "label",
+        "layer", "id", "label",
         F.when(lower, F.col("x0")).otherwise(F.col("x1")).alias("xl"),
         F.when(lower, F.col("y0")).otherwise(F.col("y1")).alias("yl"),
         F.when(lower, F.col("x1")).otherwise(F.col("x0")).alias("xh"),
@@ -94,46 +96,56 @@ def layer_spans(layer: DataFrame, label: Column, lattice: Lattice = DEFAULT_LATT
     e = e.where(r1 >= r0).select("*", F.explode(F.sequence(r0, r1)).alias("row"))
     yc = lattice.centre_y(F.col("row"))
     x = F.col("xl") + (yc - F.col("yl")) * (F.col("xh") - F.col("xl")) / (F.col("yh") - F.col("yl"))
-    crossings = e.select("id", "label", "row", x.alias("x"))
-    paired = crossings.groupBy("id", "label", "row").agg(F.array_sort(F.collect_list("x")).alias("xs"))
+    crossings = e.select("layer", "id", "label", "row", x.alias("x"))
+    paired = crossings.groupBy("layer", "id", "label", "row").agg(F.array_sort(F.collect_list("x")).alias("xs"))
     spans = paired.select(
-        "id", "label", "row",
+        "layer", "id", "label", "row",
         F.explode(F.expr("transform(sequence(0, CAST(size(xs) / 2 AS INT) - 1), k -> named_struct('a', xs[2 * k], 'b', xs[2 * k + 1]))")
                   ).alias("p"),
     ).where(F.size("xs") >= 2)
     c0 = lattice.col_of_crossing(F.col("p.a"))
     c1 = lattice.col_of_crossing(F.col("p.b")) - 1
-    return spans.select("id", "label", F.col("row").cast("long").alias("row"), c0.alias("c0"), c1.alias("c1")).where(
-        F.col("c1") >= F.col("c0")
-    )
+    return spans.select(
+        "layer", "id", "label", F.col("row").cast("long").alias("row"), c0.alias("c0"), c1.alias("c1")
+    ).where(F.col("c1") >= F.col("c0"))
+
+
+def layer_spans(layer: DataFrame, label: Column, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
+    """Spans (id, label, row, c0, c1) of one layer (see `stacked_spans`)."""
+    tagged = layer.select(F.lit("_").alias("layer"), "id", label.alias("label"), "rings")
+    return stacked_spans(tagged, lattice).drop("layer")
 
 
 def resolve_overlaps(spans: DataFrame) -> DataFrame:
-    """Disjoint spans per row where overlapping polygons of one layer give
-    each pixel to the highest id.
-
-    Spans are grouped per row into clusters of mutually overlapping runs
-    (a running maximum of span ends).  A cluster of one span, the normal
-    case, is kept as is; only pixels of clusters with several spans are
-    expanded, decided by the maximum id, and folded back into runs."""
-    order = Window.partitionBy("row").orderBy("c0", "c1", "id")
+    """Disjoint spans per layer and row where overlapping polygons of one
+    layer give each pixel to the highest id.
+
+    Spans are grouped per (layer, row) into clusters of mutually overlapping
+    runs (a running maximum of span ends).  A cluster of one span, the
+    normal case, is kept as is; only pixels of clusters with several spans
+    are expanded, decided by the maximum id, and folded back into runs.
+    Without a `layer` column all spans form one layer."""
+    tagged = "layer" in spans.columns
+    s = spans if tagged else spans.withColumn("layer", F.lit("_"))
+    order = Window.partitionBy("layer", "row").orderBy("c0", "c1", "id")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = spans.withColumn("_reach", F.max("c1").over(before))
+    marked = s.withColumn("_reach", F.max("c1").over(before))
     marked = marked.withColumn(
         "_new", F.when(F.col("_reach").isNull() | (F.col("c0") > F.col("_reach")), 1).otherwise(0)
     ).withColumn("_cluster", F.sum("_new").over(upto))
-    marked = marked.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("row", "_cluster")))
-    single = marked.where(F.col("_size") == 1).select("id", "label", "row", "c0", "c1")
+    marked = marked.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("layer", "row", "_cluster")))
+    single = marked.where(F.col("_size") == 1).select("layer", "id", "label", "row", "c0", "c1")
     multi = marked.where(F.col("_size") > 1)
-    pix = multi.select("id", "label", "row", F.explode(F.sequence("c0", "c1")).alias("col"))
-    win = pix.groupBy("row", "col").agg(F.max(F.struct("id", "label")).alias("w"))
-    win = win.select(F.col("w.id").alias("id"), F.col("w.label").alias("label"), "row", "col")
-    run = F.col("col") - F.row_number().over(Window.partitionBy("row", "id").orderBy("col"))
-    runs = win.withColumn("_run", run).groupBy("id", "label", "row", "_run").agg(
+    pix = multi.select("layer", "id", "label", "row", F.explode(F.sequence("c0", "c1")).alias("col"))
+    win = pix.groupBy("layer", "row", "col").agg(F.max(F.struct("id", "label")).alias("w"))
+    win = win.select("layer", F.col("w.id").alias("id"), F.col("w.label").alias("label"), "row", "col")
+    run = F.col("col") - F.row_number().over(Window.partitionBy("layer", "row", "id").orderBy("col"))
+    runs = win.withColumn("_run", run).groupBy("layer", "id", "label", "row", "_run").agg(
         F.min("col").alias("c0"), F.max("col").alias("c1")
     ).drop("_run")
-    return single.unionByName(runs)
+    out = single.unionByName(runs)
+    return out if tagged else out.drop("layer")
 
 
 def rasterize(layer: DataFrame, label: Column, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
@@ -141,6 +153,16 @@ def rasterize(layer: DataFrame, label: Column, lattice: Lattice = DEFAULT_LATTIC
     return resolve_overlaps(layer_spans(layer, label, lattice))
 
 
+def rasterize_layers(layers: dict[str, tuple[DataFrame, Column]], lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
+    """Resolved spans (layer, id, label, row, c0, c1) of several layers,
+    computed in one pass: {name: (polygons, label column)}."""
+    stacked = None
+    for name, (df, label) in layers.items():
+        part = df.select(F.lit(name).alias("layer"), "id", label.alias("label"), "rings")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    return resolve_overlaps(stacked_spans(stacked, lattice))
+
+
 def expand_spans(spans: DataFrame) -> DataFrame:
     """One row per pixel of each span: (row, col, id, label)."""
     return spans.select(
@@ -155,34 +177,30 @@ def expand_spans(spans: DataFrame) -> DataFrame:
 LAYERS = ["county", "unit", "cell"]
 
 
-def label_intervals(spans_by_layer: dict[str, DataFrame]) -> DataFrame:
-    """Merge resolved spans of several layers into intervals (row, a, b)
-    with, per layer, the holding polygon `<layer>_id` and `<layer>_label`
-    (null where none holds the pixels).  Intervals held by no layer are
-    dropped.
+def label_intervals(spans: DataFrame, names: list[str]) -> DataFrame:
+    """Merge resolved spans (layer, id, label, row, c0, c1) of the layers
+    `names` into intervals (row, a, b) with, per layer, the holding polygon
+    `<layer>_id` and `<layer>_label` (null where none holds the pixels).
+    Intervals held by no layer are dropped.
 
     Every span start and every span end + 1 is a boundary; between two
     consecutive boundaries each layer is constant.  A running `last(...
     ignorenulls)` over span starts per row finds, at each boundary, the
     latest span of each layer that started at or before it."""
-    names = list(spans_by_layer)
     payload = "struct<c1:bigint,id:bigint,label:string>"
-    events = None
-    for name, s in spans_by_layer.items():
-        here = F.struct(F.col("c1").alias("c1"), F.col("id").alias("id"), F.col("label").alias("label"))
-        none = F.lit(None).cast(payload)
-        # One pass per span: its start (carrying the span) and two
-        # boundaries, at the start and one past the end.
-        ev = F.array(
-            F.struct(F.col("c0").alias("pos"), F.lit(0).alias("kind"), here.alias("span")),
-            F.struct(F.col("c0").alias("pos"), F.lit(1).alias("kind"), none.alias("span")),
-            F.struct((F.col("c1") + 1).alias("pos"), F.lit(1).alias("kind"), none.alias("span")),
-        )
-        part = s.select("row", F.explode(ev).alias("ev")).select(
-            "row", F.col("ev.pos").alias("pos"), F.col("ev.kind").alias("kind"),
-            *[(F.col("ev.span") if n == name else F.lit(None).cast(payload)).alias(f"_s_{n}") for n in names],
-        )
-        events = part if events is None else events.unionByName(part)
+    here = F.struct(F.col("c1").alias("c1"), F.col("id").alias("id"), F.col("label").alias("label"))
+    none = F.lit(None).cast(payload)
+    # One pass per span: its start (carrying the span) and two boundaries,
+    # at the start and one past the end.
+    ev = F.array(
+        F.struct(F.col("c0").alias("pos"), F.lit(0).alias("kind"), here.alias("span")),
+        F.struct(F.col("c0").alias("pos"), F.lit(1).alias("kind"), none.alias("span")),
+        F.struct((F.col("c1") + 1).alias("pos"), F.lit(1).alias("kind"), none.alias("span")),
+    )
+    events = spans.select("row", "layer", F.explode(ev).alias("ev")).select(
+        "row", F.col("ev.pos").alias("pos"), F.col("ev.kind").alias("kind"),
+        *[F.when(F.col("layer") == n, F.col("ev.span")).otherwise(none).alias(f"_s_{n}") for n in names],
+    )
     w = Window.partitionBy("row").orderBy("pos", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cur = events.select(
         "row", "pos", "kind",

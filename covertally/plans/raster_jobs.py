@@ -18,14 +18,15 @@ from covertally.sources.tables import Tables
 HIST_KEYS = ["county_id", "county_label", "unit_id", "unit_label", "cell_id", "cell_label"]
 
 
-def layer_spans(t: Tables, lattice: Lattice = DEFAULT_LATTICE) -> dict[str, DataFrame]:
-    """Resolved spans of the county, unit and cell layers; a unit polygon
-    without a code is labelled ''."""
-    return {
-        "county": R.rasterize(t.county_shapes, F.col("county"), lattice),
-        "unit": R.rasterize(t.unit_shapes, F.coalesce(F.col("unit"), F.lit("")), lattice),
-        "cell": R.rasterize(t.cell_shapes, F.col("cell"), lattice),
-    }
+def layer_spans(t: Tables, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
+    """Resolved spans (layer, id, label, row, c0, c1) of the county, unit
+    and cell layers, rasterized in one pass; a unit polygon without a code
+    is labelled ''."""
+    return R.rasterize_layers({
+        "county": (t.county_shapes, F.col("county")),
+        "unit": (t.unit_shapes, F.coalesce(F.col("unit"), F.lit(""))),
+        "cell": (t.cell_shapes, F.col("cell")),
+    }, lattice)
 
 
 def coverage_intervals(t: Tables, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame | None:
@@ -36,7 +37,7 @@ def coverage_intervals(t: Tables, lattice: Lattice = DEFAULT_LATTICE) -> DataFra
     if window is None:
         return None
     checkpoint_dir(t.spark)
-    iv = R.clip_intervals(R.label_intervals(layer_spans(t, lattice)), *window)
+    iv = R.clip_intervals(R.label_intervals(layer_spans(t, lattice), R.LAYERS), *window)
     return iv.checkpoint()
 
 

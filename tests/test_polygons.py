@@ -116,8 +116,8 @@ def test_overlay_and_raster_plans_have_no_cartesian_or_nested_loop_join(spark):
     names = ["square", "ell", "triangle", "strip"]
     overlay = V.overlay_pairs(X.shapes(spark, names), X.shapes(spark, names))
     plans = [overlay._jdf.queryExecution().executedPlan().toString()]
-    plans.append(R.label_intervals({"cell": R.rasterize(X.shapes(spark, names), F.col("cell"), GRID15)})
-                 ._jdf.queryExecution().executedPlan().toString())
+    spans = R.rasterize_layers({"cell": (X.shapes(spark, names), F.col("cell"))}, GRID15)
+    plans.append(R.label_intervals(spans, ["cell"])._jdf.queryExecution().executedPlan().toString())
     for plan in plans:
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
