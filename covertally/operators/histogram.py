@@ -72,9 +72,18 @@ def piece_totals(hist: DataFrame, keys: Sequence[str] = PIECE) -> DataFrame:
 def attach_totals(hist: DataFrame, keys: Sequence[str] = PIECE) -> DataFrame:
     """Every histogram row with the total of its piece.
 
-    Rows are kept one for one, so this is a window over the piece."""
-    w = Window.partitionBy(*keys)
-    return hist.select("county", "unit", "cell", "code", "n", F.sum("n").over(w).alias("total"))
+    Totals come from a grouped sum (pre-aggregated map-side) joined back on
+    the piece key with a null-safe match, so 'no data' and null labels
+    pair up like any other value.  A window over the piece would put all
+    rows of a very large piece into one task; the join lets adaptive
+    execution split such a key instead."""
+    totals = hist.groupBy(*keys).agg(F.sum("n").alias("total")).select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys], "total")
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+        cond = c if cond is None else cond & c
+    return hist.join(totals, cond, "inner").select("county", "unit", "cell", "code", "n", "total")
 
 
 def attach_legend(hist: DataFrame, legend: DataFrame) -> DataFrame:
@@ -202,10 +211,15 @@ def fraction_crosstab(hist: DataFrame, legend: DataFrame, level: str, keys: Sequ
     Columns come from the legend, so a category absent from the data gives
     an all-null column."""
     cats = distinct_sorted(legend, level)
-    levels = {level: cats}
     src = hist.where(valid_piece()) if valid_only else hist
-    wide = category_wide(src, code_lookup(legend), levels, keys).where("has_legend")
-    return wide.select(
+    wide = category_wide(src, code_lookup(legend), {level: cats}, keys)
+    return wide_fractions(wide, level, cats, keys)
+
+
+def wide_fractions(wide: DataFrame, level: str, cats: list[str], keys: Sequence[str] = PIECE) -> DataFrame:
+    """Fraction columns of one level from `category_wide` rows, for pieces
+    with a legend code."""
+    return wide.where("has_legend").select(
         *keys,
         *[fraction(F.col(f"`{level}:{c}`"), "total").alias(column_name(c)) for c in cats],
     )

@@ -66,20 +66,26 @@ def _check_legend(legend: DataFrame) -> None:
 def cover_fraction_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Major and class fractions per piece, long and wide.
 
-    Writes, per level, a long CSV (cell, unit, category, fraction) and a wide
-    CSV (one column per category, empty where absent), ordered by cell,
-    unit and category; returns the long rows of both levels."""
+    One grouped aggregation of the histogram gives every piece's total and
+    its count per major and per class; it is checkpointed and feeds all
+    four exports.  Writes, per level, a long CSV (cell, unit, category,
+    fraction) and a wide CSV (one column per category, empty where absent),
+    ordered by cell, unit and category; returns the long rows of both
+    levels."""
     t = Tables(spark, tables_dir)
     legend = t.cover_legend
     _check_legend(legend)
-    hist = t.cover_hist
     root = storage_root(spark)
     checkpoint_dir(spark)
-    longf = H.fractions_long(hist, legend).checkpoint()
-    for level in ("major", "class"):
+    levels = {"major": H.majors_of(legend), "class": H.classes_of(legend)}
+    wide = H.category_wide(t.cover_hist, H.code_lookup(legend), levels).checkpoint()
+    longf = H.wide_to_long(wide, levels, with_level=True).select(
+        "level", *H.PIECE, "category", "n", "fraction")
+    for level, cats in levels.items():
         rows = longf.where(F.col("level") == level)
         write_report(rows, root, f"{level}_fractions_long", ["cell", "unit", "category", "fraction"],
                      order=["cell", "unit", "category"])
-        wide = H.fraction_crosstab(hist, legend, level, valid_only=False)
-        write_report(wide, root, f"{level}_fractions_wide", wide.columns, order=["cell", "unit", "county"])
+        wide_level = H.wide_fractions(wide, level, cats)
+        write_report(wide_level, root, f"{level}_fractions_wide", wide_level.columns,
+                     order=["cell", "unit", "county"])
     return longf
