@@ -305,3 +305,28 @@ def count_slices(slices: DataFrame, keys: list[str]) -> DataFrame:
     return e.select(*keys, F.when(F.col("v") != 0, F.col("v")).alias("code")).groupBy(*keys, "code").agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+# ---------------------------------------------------------------- alignment
+
+def resample_nearest(pixels: DataFrame, src: Lattice, dst: Lattice,
+                     rows: tuple[int, int], cols: tuple[int, int]) -> DataFrame:
+    """Sample a raster on lattice `src` at the pixel centres of lattice
+    `dst` inside an inclusive (row, col) window: nearest neighbour, each
+    target pixel takes the value of the source pixel holding its centre.
+
+    Target pixels are generated per row of the window and matched to their
+    source address with an equi-join, so no range join is needed; target
+    pixels whose source pixel is absent give no row."""
+    spark = pixels.sparkSession
+    target_rows = spark.range(rows[0], rows[1] + 1).select(F.col("id").alias("row"))
+    target = target_rows.select("row", F.explode(F.sequence(F.lit(cols[0]), F.lit(cols[1]))).alias("col"))
+    xc = F.lit(dst.x0) + (F.col("col").cast("double") + 0.5) * F.lit(dst.res)
+    yc = F.lit(dst.y0) + (F.col("row").cast("double") + 0.5) * F.lit(dst.res)
+    addressed = target.select(
+        F.col("row").cast("int").alias("row"), F.col("col").cast("int").alias("col"),
+        F.floor((yc - F.lit(src.y0)) / F.lit(src.res)).cast("int").alias("_sr"),
+        F.floor((xc - F.lit(src.x0)) / F.lit(src.res)).cast("int").alias("_sc"),
+    )
+    source = pixels.select(F.col("row").alias("_sr"), F.col("col").alias("_sc"), "value")
+    return addressed.join(source, ["_sr", "_sc"]).select("row", "col", "value")

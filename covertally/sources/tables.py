@@ -47,3 +47,8 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.dir, name)
         raise AttributeError(name)
+
+
+def lookup_table(spark: SparkSession, pairs, schema: str = "major string, land_use string") -> DataFrame:
+    """A small lookup (such as major group to land use) from literal pairs."""
+    return spark.createDataFrame(list(pairs), schema)

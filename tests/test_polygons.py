@@ -161,3 +161,17 @@ def test_reprojection_matches_iterative_inverse(spark, data_root):
             for p, q in zip(ring_in, ring_out):
                 ex, ey = _python_reproject(CONUS_ALBERS, CALIFORNIA_ALBERS, p.x, p.y)
                 assert q.x == pytest.approx(ex, abs=1e-3) and q.y == pytest.approx(ey, abs=1e-3)
+
+
+def test_resample_nearest_same_and_shifted_lattice(spark):
+    from covertally.sources.tables import lookup_table
+
+    px = spark.createDataFrame([(r, c, 10 * r + c) for r in range(3) for c in range(3)], "row int, col int, value int")
+    same = R.resample_nearest(px, GRID15, GRID15, (0, 2), (0, 2))
+    assert sorted(map(tuple, same.collect())) == sorted(map(tuple, px.collect()))
+    # A target lattice shifted by 20 m east: centres move into the next column.
+    shifted = Lattice(35.0, 15.0, 30.0)
+    got = {(r.row, r.col): r.value for r in R.resample_nearest(px, GRID15, shifted, (0, 2), (0, 2)).collect()}
+    assert got[(0, 0)] == 1 and got[(1, 1)] == 12 and (0, 2) not in got
+    uses = lookup_table(spark, [("Water", "Water"), ("Forest", "NV")])
+    assert uses.count() == 2
