@@ -29,8 +29,9 @@ def write_report(df: DataFrame, root: str, name: str, columns: list[str], order:
 def read_report_as_text(spark, path: str, columns: list[str]) -> DataFrame:
     """Read an exported report back with every column as text."""
     schema = StructType([StructField(c, StringType()) for c in columns])
+    # An unquoted empty field is null; a quoted one ("") stays empty text.
     return (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).csv(path))
+            .option("multiLine", True).option("nullValue", "\u0000").csv(path))
 
 
 def write_per_zone(df: DataFrame, root: str, name: str, key: str = "zone", sort: str = "cell") -> str:
@@ -54,4 +55,5 @@ def read_per_zone(spark, path: str, schema: StructType) -> DataFrame:
     """Read per-zone exports with an explicit schema; the folder key is
     read as text so leading zeros survive."""
     full = StructType(list(schema.fields) + [StructField(ZONE_DIR, StringType())])
-    return spark.read.schema(full).option("header", True).option("basePath", path).csv(path)
+    return (spark.read.schema(full).option("header", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", "\u0000").option("basePath", path).csv(path))

@@ -94,3 +94,16 @@ def test_quarantine_reasons_always_listed(spark):
     got = {r.reason: (r.rows, r.pixels) for r in A.quarantine_summary(flagged).collect()}
     assert got == {"null key": (3, 14), "placeholder label": (4, 19), "null code": (1, 1),
                    "unknown code": (0, 0), "bad count": (0, 0)}
+
+
+def test_report_round_trip_keeps_empty_text_apart_from_null(spark):
+    from covertally.sources.exports import read_report_as_text, write_report
+
+    df = spark.createDataFrame([("045", "", "0.00"), ("1_2", None, "1.00"), ("a,b", 'q"x', "0.15")],
+                               "cell string, unit string, fraction string")
+    root = tempfile.mkdtemp(prefix="report-")
+    path = write_report(df, root, "r", ["cell", "unit", "fraction"])
+    first = spark.read.text(path).collect()
+    assert any(r.value == "cell,unit,fraction" for r in first)
+    back = sorted(map(tuple, read_report_as_text(spark, path, ["cell", "unit", "fraction"]).collect()), key=repr)
+    assert back == sorted(map(tuple, df.collect()), key=repr)
