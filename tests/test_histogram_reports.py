@@ -1,6 +1,5 @@
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from covertally.functions.columns import county_number, fraction, scientific
 from covertally.operators import histogram as H

@@ -3,7 +3,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from covertally.operators import audits as A
-from covertally.plans.io_jobs import ZONE_CELL_SCHEMA, export_zones
+from covertally.plans.io_jobs import ZONE_CELL_SCHEMA
 from covertally.sources.attributes import attribute_legend
 from covertally.sources.catalog import publish, read_published
 from covertally.sources.csv_forms import read_histogram, read_legend, write_histogram, write_legend
