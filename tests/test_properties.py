@@ -47,3 +47,28 @@ def test_overlay_of_rectangles_is_symmetric_and_matches_closed_form(spark, boxes
             else:
                 assert abs(got[(i, j)] - dx * dy) < 1e-6
                 assert abs(got[(i, j)] - got[(j, i)]) < 1e-6
+
+
+def test_reports_do_not_depend_on_input_partitioning(spark, data_root):
+    from covertally.operators import histogram as H
+    from covertally.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    hist, legend, uses = t.cover_hist, t.cover_legend, t.use_groups
+    base = sorted(map(tuple, H.zone_cell_areas(hist, legend, uses).collect()), key=repr)
+    for parts in (1, 7):
+        again = H.zone_cell_areas(hist.repartition(parts), legend, uses)
+        assert sorted(map(tuple, again.collect()), key=repr) == base
+    fr = H.major_fractions(hist.repartition(5, "code"), legend)
+    assert sorted(map(tuple, fr.collect()), key=repr) == sorted(
+        map(tuple, H.major_fractions(hist, legend).collect()), key=repr)
+
+
+def test_label_skew_shares_sum_to_one(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from covertally.plans.histogram_jobs import label_skew_job
+
+    sums = label_skew_job(spark, f"{data_root}/sf0.001").groupBy("level").agg(F.sum("row_share").alias("s")).collect()
+    assert {r.level for r in sums} == {"county", "unit", "cell"}
+    assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
