@@ -28,7 +28,9 @@ def fraction(n, total) -> Column:
 
     floor((200*n + total) / (2*total)) / 100 as decimal(6,2).  Integer
     arithmetic keeps 29/200 at 0.15 (a double would give 0.14 or 0.15
-    depending on the engine).  A zero total gives null.
+    depending on the engine).  A zero total gives null, and so does a share
+    too large for decimal(6,2), which only bad (non-positive) counts in a
+    piece can produce.
     """
     n, total = _col(n).cast("long"), _col(total).cast("long")
     a = n * 200 + total
@@ -36,7 +38,7 @@ def fraction(n, total) -> Column:
     floor_div = (a - F.pmod(a, b)).cast("decimal(38,0)") / b.cast("decimal(38,0)")
     hundredths = floor_div.cast("decimal(20,0)")
     return F.when(b == 0, F.lit(None)).otherwise(
-        (hundredths * F.lit(0.01).cast("decimal(2,2)")).cast("decimal(6,2)")
+        (hundredths * F.lit(0.01).cast("decimal(2,2)")).try_cast("decimal(6,2)")
     )
 
 

@@ -22,6 +22,8 @@ def test_fraction_matches_exact_rational_rounding(spark, pairs):
         expected = Decimal(exact.numerator // exact.denominator) / 100
         if expected < 10000:
             assert g == expected
+        else:
+            assert g is None
 
 
 def _rect(x0, y0, x1, y1):
