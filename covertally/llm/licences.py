@@ -69,7 +69,7 @@ def train(notices: dict[str, tuple[str, ...]], penalty: float = 1e-5, steps: int
 
 def _paragraph_grams(paragraph: Column) -> Column:
     words = F.array_remove(F.split(F.lower(paragraph), "[^a-z0-9]+"), "")
-    pairs = F.zip_with(words, F.slice(words, 2, (1 << 31) - 1), lambda a, b: F.concat_ws(" ", a, F.coalesce(b, F.lit(""))))
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, F.coalesce(b, F.lit(""))))
     return F.array_distinct(F.concat(words, pairs))
 
 

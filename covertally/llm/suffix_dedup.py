@@ -24,13 +24,14 @@ nothing from each other, and their segments are judged alike.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covertally.llm.spark_io import checkpointed, small_or_shuffled
+from covertally.llm.spark_io import checkpointed, small_or_shuffled, stored
 from covertally.llm.tokens import Slice, mix, running_hash, slices
 
 LENGTH = 50
@@ -166,6 +167,7 @@ def _segments(length: int, anchor: int):
                     a, b, p = a[at], b[at], place[at]
                     start, end = (p, p + length - half) if side == 0 else (p - half - 1, p + anchor)
                     context = mix((sums[end] - sums[start]) * inverse[start] + np.uint64(side))
+                    whole = mix((sums[b + length] - sums[a]) * inverse[a])
                     size = b - a + length
                     ends = np.concatenate(([0], np.cumsum(size)))
                     take = np.arange(ends[-1]) + np.repeat(a - ends[:-1], size)
@@ -173,48 +175,66 @@ def _segments(length: int, anchor: int):
                         None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(part.data[take])])
                     row = np.searchsorted(part.offsets, a, side="right") - 1
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes[at].view(np.int64)), pa.array(context.view(np.int64)), pa.array(ids[part.first + row]),
+                        [pa.array(hashes[at].view(np.int64)), pa.array(context.view(np.int64)), pa.array(whole.view(np.int64)),
+                         pa.array(ids[part.first + row]),
                          pa.array((a - part.offsets[row]).astype(np.int64)), bodies],
-                        ["anchor", "context", "doc_id", "start", "segment"])
+                        ["anchor", "context", "whole", "doc_id", "start", "segment"])
 
     return rows
 
 
 def _judge(length: int):
+    """Earliest documents of the strings in each segment, as runs: a document, and where its run ends."""
+
     def judge(block: pa.Table) -> pa.Table:
         block = block.sort_by([("context", "ascending")])
-        context, documents = block.column("context").to_numpy(), block.column("first_doc").to_pylist()
-        segments = block.column("segment").to_pylist()
+        context, last = block.column("context").to_numpy(), block.column("last_doc").to_numpy()
+        documents, segments = block.column("first_doc").to_pylist(), block.column("segment").to_pylist()
         cuts = [0, *(np.flatnonzero(np.diff(context)) + 1).tolist(), len(context)]
-        found = [x.tobytes() for a, b in zip(cuts, cuts[1:], strict=False)
-                 for x in earliest(segments[a:b], documents[a:b], length)]
-        return pa.table({"context": block.column("context"), "segment": block.column("segment"),
-                         "earliest": pa.array(found, pa.binary())})
+        runs, keep = [], []
+        for a, b in pairwise(cuts):
+            if b - a == 1 and documents[a] == last[a]:
+                continue
+            for row, first in enumerate(earliest(segments[a:b], documents[a:b], length), a):
+                if (first < last[row]).any():
+                    end = np.append(np.flatnonzero(np.diff(first)) + 1, len(first))
+                    runs.append(np.stack([first[end - 1], end], axis=1).tobytes())
+                    keep.append(row)
+        block = block.select(["context", "whole"]).take(pa.array(keep, pa.int64()))
+        return block.append_column("runs", pa.array(runs, pa.binary()))
 
     return judge
 
 
-def _repeated_starts(doc_id: pa.Array, start: pa.Array, earliest: pa.Array) -> pa.Array:
-    """Starts of strings that an earlier document has, for each segment."""
-    return pa.array([(np.flatnonzero(np.frombuffer(e, dtype=np.int64) < d) + s).tolist() for d, s, e in zip(
-        doc_id.to_pylist(), start.to_pylist(), earliest.to_pylist(), strict=True)], pa.list_(pa.int64()))
+def _repeated_starts(doc_id: pa.Array, start: pa.Array, runs: pa.Array) -> pa.Array:
+    """Starts of strings that an earlier document has, for each segment, as runs (from, to)."""
+    out = []
+    for document, place, packed in zip(doc_id.to_pylist(), start.to_pylist(), runs.to_pylist(), strict=True):
+        found, begin = [], 0
+        for first, end in np.frombuffer(packed, dtype=np.int64).reshape(-1, 2).tolist():
+            if first < document:
+                found += [place + begin, place + end]
+            begin = end
+        out.append(found)
+    return pa.array(out, pa.list_(pa.int64()))
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """(doc_id, starts): places in each text where a string begins that an earlier document has too."""
+    """(doc_id, starts): where strings begin that an earlier document has too, as pairs (from, to)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     anchors = texts.mapInArrow(_anchor_rows(length, anchor), "anchor long, doc_id long").groupBy("anchor").agg(
         F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     anchors = small_or_shuffled(checkpointed(anchors), BROADCAST_ANCHORS)
-    rows = "anchor long, context long, doc_id long, start long, segment binary"
-    found = checkpointed(texts.mapInArrow(_segments(length, anchor), rows).join(anchors, "anchor").drop("anchor"))
-    distinct = found.groupBy("context", "segment").agg(F.min("doc_id").alias("first_doc"))
+    rows = "anchor long, context long, whole long, doc_id long, start long, segment binary"
+    found = stored(texts.mapInArrow(_segments(length, anchor), rows).join(anchors, "anchor").drop("anchor"))
+    distinct = found.groupBy("context", "whole", "segment").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     blocks = max(1, found.count() // BLOCK)
     judged = distinct.groupBy(F.pmod("context", F.lit(blocks)).alias("block")).applyInArrow(
-        _judge(length), "context long, segment binary, earliest binary")
-    starts = F.arrow_udf(_repeated_starts, "array<bigint>")("doc_id", "start", "earliest")
-    hits = found.join(judged, ["context", "segment"]).select("doc_id", starts.alias("starts")).where("size(starts) > 0")
-    return hits.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
+        _judge(length), "context long, whole long, runs binary")
+    starts = F.arrow_udf(_repeated_starts, "array<bigint>")("doc_id", "start", "runs")
+    hits = found.drop("segment").join(judged, ["context", "whole"]).select("doc_id", starts.alias("starts"))
+    return hits.where("size(starts) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _cut(length: int):
@@ -223,8 +243,8 @@ def _cut(length: int):
         for body, places in zip(text.cast(pa.large_binary()).to_pylist(), starts.to_pylist(), strict=True):
             body, places = body or b"", np.asarray(places or [], dtype=np.int64)
             change = np.zeros(len(body) + 1, dtype=np.int64)
-            np.add.at(change, places, 1)
-            np.add.at(change, np.minimum(places + length, len(body)), -1)
+            np.add.at(change, places[::2], 1)
+            np.add.at(change, np.minimum(places[1::2] + length - 1, len(body)), -1)
             gone = np.cumsum(change)[:-1] > 0
             kept.append(np.frombuffer(body, dtype=np.uint8)[~gone].tobytes())
             removed.append(int(gone.sum()))
