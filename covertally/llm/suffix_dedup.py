@@ -13,9 +13,9 @@ sorted again.
 
 Only text that can match is sorted. Every string of `LENGTH` bytes has an anchor,
 the `ANCHOR` bytes in it with the smallest hash, so equal strings have equal
-anchors. Anchors that occur in a single document are dropped. The text around
-the others is cut into segments, equal segments are one, and segments that share
-an anchor and its surroundings are sorted together.
+anchors. The strings with the same anchor form a segment of text. Segments whose
+surroundings of the anchor occur in a single document are dropped, equal segments
+are one, and segments with the same surroundings are sorted together.
 
 Null texts are empty. Rows with the same id count as one document: they take
 nothing from each other, and their segments are judged alike.
@@ -36,8 +36,10 @@ from covertally.llm.tokens import Slice, mix, running_hash, slices
 
 LENGTH = 50
 ANCHOR = 20
-#: Anchors shared by documents are sent to all executors up to this many.
-BROADCAST_ANCHORS = 8_000_000
+#: Hashes of shared text are sent to all executors up to this many.
+BROADCAST_CONTEXTS = 6_000_000
+#: The repeats of so many documents are sent to all executors, so that texts need not move.
+BROADCAST_DOCUMENTS = 200_000
 #: Segments sorted by one task at a time, on average.
 BLOCK = 20_000
 
@@ -106,12 +108,12 @@ def earliest(segments: list[bytes], documents: list[int], length: int = LENGTH)
 
 
 def _anchors(part: Slice, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Runs of string starts (first, last) with the same anchor, its place and hash, and the running hash."""
+    """Runs of string starts (first, last) with the same anchor, its place, and the running hash."""
     n, width = len(part.data), length - anchor + 1
     sums, inverse = running_hash(part.data, fold_case=False)
     none = np.empty(0, dtype=np.int64)
     if n < length:
-        return none, none, none, none.view(np.uint64), sums, inverse
+        return none, none, none, sums, inverse
     grams = mix((sums[anchor:] - sums[:-anchor]) * inverse[: n - anchor + 1])
     least = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(grams), dtype=np.uint64)
     span = 1
@@ -135,50 +137,55 @@ def _anchors(part: Slice, length: int, anchor: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(place)) - 1
     keep = valid[first]
     first, last = first[keep], last[keep]
-    return first, last, place[first], grams[place[first]], sums, inverse
+    return first, last, place[first], sums, inverse
 
 
-def _anchor_rows(length: int, anchor: int):
+def _halves(part: Slice, length: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of string starts (first, last) with a hash of text that all their strings share.
+
+    Strings that have their anchor in the first half share the text from the anchor
+    on; the others share the text up to its end. Both are much longer than the
+    anchor, so few texts share them by chance. Last comes a hash of the whole run.
+    """
+    half = (length - anchor) // 2
+    first, last, place, sums, inverse = _anchors(part, length, anchor)
+    for side in (0, 1):
+        a = np.maximum(first, place - half) if side == 0 else first
+        b = last if side == 0 else np.minimum(last, place - half - 1)
+        at = np.flatnonzero(a <= b)
+        a, b, p = a[at], b[at], place[at]
+        start, end = (p, p + length - half) if side == 0 else (p - half - 1, p + anchor)
+        context = mix((sums[end] - sums[start]) * inverse[start] + np.uint64(side))
+        yield a, b, context.view(np.int64), mix((sums[b + length] - sums[a]) * inverse[a]).view(np.int64)
+
+
+def _contexts(length: int, anchor: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for part in slices(batch.column("text")):
-                first, _, _, hashes, _, _ = _anchors(part, length, anchor)
-                owner = ids[part.first + np.searchsorted(part.offsets, first, side="right") - 1]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(owner)], ["anchor", "doc_id"])
+                for first, _, context, _ in _halves(part, length, anchor):
+                    owner = ids[part.first + np.searchsorted(part.offsets, first, side="right") - 1]
+                    yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(owner)], ["context", "doc_id"])
 
     return rows
 
 
 def _segments(length: int, anchor: int):
-    """Segments around anchors. Those right and left of the middle of their strings are kept
-    apart, because each half shares more text than the anchor, which keeps groups small."""
-    half = (length - anchor) // 2
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for part in slices(batch.column("text")):
-                first, last, place, hashes, sums, inverse = _anchors(part, length, anchor)
-                for side in (0, 1):
-                    a = np.maximum(first, place - half) if side == 0 else first
-                    b = last if side == 0 else np.minimum(last, place - half - 1)
-                    at = np.flatnonzero(a <= b)
-                    a, b, p = a[at], b[at], place[at]
-                    start, end = (p, p + length - half) if side == 0 else (p - half - 1, p + anchor)
-                    context = mix((sums[end] - sums[start]) * inverse[start] + np.uint64(side))
-                    whole = mix((sums[b + length] - sums[a]) * inverse[a])
-                    size = b - a + length
+                for first, last, context, whole in _halves(part, length, anchor):
+                    size = last - first + length
                     ends = np.concatenate(([0], np.cumsum(size)))
-                    take = np.arange(ends[-1]) + np.repeat(a - ends[:-1], size)
-                    bodies = pa.Array.from_buffers(pa.binary(), len(at), [
+                    take = np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)
+                    bodies = pa.Array.from_buffers(pa.binary(), len(first), [
                         None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(part.data[take])])
-                    row = np.searchsorted(part.offsets, a, side="right") - 1
+                    row = np.searchsorted(part.offsets, first, side="right") - 1
+                    columns = (context, whole, ids[part.first + row], first - part.offsets[row])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes[at].view(np.int64)), pa.array(context.view(np.int64)), pa.array(whole.view(np.int64)),
-                         pa.array(ids[part.first + row]),
-                         pa.array((a - part.offsets[row]).astype(np.int64)), bodies],
-                        ["anchor", "context", "whole", "doc_id", "start", "segment"])
+                        [*map(pa.array, columns), bodies], ["context", "whole", "doc_id", "start", "segment"])
 
     return rows
 
@@ -222,11 +229,11 @@ def _repeated_starts(doc_id: pa.Array, start: pa.Array, runs: pa.Array) -> pa.Ar
 def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """(doc_id, starts): where strings begin that an earlier document has too, as pairs (from, to)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    anchors = texts.mapInArrow(_anchor_rows(length, anchor), "anchor long, doc_id long").groupBy("anchor").agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    anchors = small_or_shuffled(checkpointed(anchors), BROADCAST_ANCHORS)
-    rows = "anchor long, context long, whole long, doc_id long, start long, segment binary"
-    found = stored(texts.mapInArrow(_segments(length, anchor), rows).join(anchors, "anchor").drop("anchor"))
+    shared = texts.mapInArrow(_contexts(length, anchor), "context long, doc_id long").groupBy("context").agg(
+        F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("context")
+    shared = small_or_shuffled(checkpointed(shared), BROADCAST_CONTEXTS)
+    rows = "context long, whole long, doc_id long, start long, segment binary"
+    found = stored(texts.mapInArrow(_segments(length, anchor), rows).join(shared, "context"))
     distinct = found.groupBy("context", "whole", "segment").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     blocks = max(1, found.count() // BLOCK)
@@ -258,7 +265,7 @@ def _cut(length: int):
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, n_bytes, kept, n_removed, n_spans): the bytes that stay of every text, in order."""
-    starts = repeated_strings(docs, length)
+    starts = small_or_shuffled(stored(repeated_strings(docs, length)), BROADCAST_DOCUMENTS)
     joined = docs.select("doc_id", "text").join(starts, "doc_id", "left")
     cut = F.arrow_udf(_cut(length), "struct<kept:binary,n_removed:bigint,n_spans:bigint>")("text", "starts")
     return joined.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut.alias("cut")
