@@ -39,6 +39,8 @@ from covertally.llm.tokens import Slice, mix, shingles, slices, words
 SIZE, PERCENT = 4, 85
 #: Sets in one block of the search, besides the query.
 BLOCK = 256
+#: Shared files are sent to all executors up to this many.
+BROADCAST_FILES = 3_000_000
 #: Lengths of sets are grouped into bands, each this much longer than the one before.
 BAND = 1.5
 
@@ -217,11 +219,10 @@ def similar_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) ->
     firsts = small_or_shuffled(nodes.where("node is not null").select(F.col("node").alias("doc_id")).distinct())
     filed = texts.join(firsts, "doc_id").mapInArrow(_file(size, percent), "file long, node long, n long")
     # Files with the same members ask for the same comparisons; one of them is enough.
-    who = F.xxhash64("node")
-    files = filed.groupBy("file").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.bit_xor(who).alias("x"),
-                                      F.sum(F.shiftright(who, 24)).alias("s")).where("first < last")
-    files = checkpointed(files.groupBy("first", "last", "x", "s").agg(F.min("file").alias("file")).select("file", "first"))
-    shared = checkpointed(filed.join(small_or_shuffled(files), "file").select("file", "first", "node", "n"))
+    files = filed.groupBy("file").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("who")
+                                      ).where("first < last")
+    files = checkpointed(files.groupBy("first", "last", "who").agg(F.min("file").alias("file")).select("file", "first"))
+    shared = checkpointed(filed.join(small_or_shuffled(files, BROADCAST_FILES), "file").select("file", "first", "node", "n"))
     involved = small_or_shuffled(checkpointed(shared.select(F.col("node").alias("doc_id")).distinct()))
     sets = checkpointed(texts.join(involved, "doc_id").mapInArrow(_sets(size), "node long, shingles binary").dropDuplicates(["node"]))
     stars = shared.where("node > first").select(F.col("first").alias("query"), "node").distinct()
