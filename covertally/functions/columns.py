@@ -51,7 +51,7 @@ def county_number(county) -> Column:
     c = _col(county)
     value = c.try_cast("decimal(38,0)")
     number = (F.floor(value / 2) + 1).cast("decimal(38,0)").cast("string")
-    return F.when(c.rlike("^[0-9]+$"), F.lpad(number, 2, "0")).otherwise(F.lit(None).cast("string"))
+    return F.when(c.rlike(r"^[0-9]+\z"), F.lpad(number, 2, "0")).otherwise(F.lit(None).cast("string"))
 
 
 def zone_id(unit, county) -> Column:

@@ -17,11 +17,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def distinct_sorted(df: DataFrame, column: str, max_values: int = 10_000) -> list[str]:
-    """Short category list (such as legend classes) for pivot columns.
-
-    Fails rather than pulling an unbounded list to the driver."""
-    values = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_values + 1).collect()
-    if len(values) > max_values:
-        raise ValueError(f"more than {max_values} categories in {column}")
-    return sorted(r[0] for r in values)
+def distinct_sorted(df: DataFrame, column: str) -> list[str]:
+    """Values of a lookup column (such as legend classes), which become report columns."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from covertally.functions.columns import column_name, fraction, pixel_area, presence, zone_id
 from covertally.operators.common import bounded_broadcast, distinct_sorted
+from covertally.sources.catalog import checkpoint_dir
 
 PIECE = ["cell", "unit", "county"]
 NO_DATA = "no data"
@@ -317,10 +318,12 @@ def with_global_position(ordered: DataFrame, name: str) -> DataFrame:
 
     Each row gets its rank within its partition; partition sizes are
     counted, turned into offsets with a small window over partitions and
-    joined back by partition id."""
+    joined back by partition id. The tagged rows are stored first: a second
+    sort would cut its partitions at other places."""
+    checkpoint_dir(ordered.sparkSession)
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_in_part", F.monotonically_increasing_id()
-    )
+    ).checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_in_part").alias("_first"))
     offsets = sizes.select(
         "_part",

@@ -58,18 +58,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file",
         "line_no",
         "line",
-        F.col("_f")[0].alias("raw_zone"),
-        F.col("_f")[1].alias("raw_cell"),
-        pad_zone(trim_spaces(F.col("_f")[0])).alias("zone"),
-        trim_spaces(F.col("_f")[1]).alias("cell"),
+        F.get("_f", F.lit(0)).alias("raw_zone"),
+        F.get("_f", F.lit(1)).alias("raw_cell"),
+        pad_zone(trim_spaces(F.get("_f", F.lit(0)))).alias("zone"),
+        trim_spaces(F.get("_f", F.lit(1))).alias("cell"),
     ]
     oks = []
     for i, c in enumerate(AREA_COLUMNS, start=2):
-        v, ok = _area(F.col("_f")[i])
+        v, ok = _area(F.get("_f", F.lit(i)))
         cols.append(v.alias(c))
         oks.append(F.when(~ok, F.lit(c)))
     for i, c in enumerate(FLAG_COLUMNS, start=7):
-        v, ok = _flag(F.col("_f")[i])
+        v, ok = _flag(F.get("_f", F.lit(i)))
         cols.append(v.alias(c))
         oks.append(F.when(~ok, F.lit(c)))
     count_ok = F.size("_f") == len(FIELDS)

@@ -57,12 +57,9 @@ def raster_pixels(tiles: DataFrame) -> DataFrame:
     )
 
 
-def tile_widths(tiles: DataFrame, max_values: int = 64) -> list[int]:
-    """Distinct widths of well-formed tiles (a short list)."""
-    rows = tiles.where(well_formed(tiles)).select("width").distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError("too many distinct tile widths")
-    return sorted(r[0] for r in rows)
+def tile_widths(tiles: DataFrame) -> list[int]:
+    """Distinct tile widths, read from the width column alone."""
+    return sorted(r[0] for r in tiles.select("width").where("width > 0").distinct().collect())
 
 
 # ---------------------------------------------------------------- spans

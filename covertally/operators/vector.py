@@ -111,9 +111,27 @@ def _bands(lo: Column, hi: Column, size: float) -> Column:
     return F.sequence(F.floor(lo / size).cast("long"), F.floor(hi / size).cast("long"))
 
 
+def inner_point(pts: str) -> Column:
+    """A point inside a closed ring, null for a flat one: on a line between its two
+    lowest vertex heights, halfway between the first two edges that cross it."""
+    heights = f"array_sort(array_distinct(transform({pts}, p -> p.y)))"
+    level = F.expr(f"get({heights}, 0) + (get({heights}, 1) - get({heights}, 0)) / 2")
+    return F.get(F.transform(F.array(level), lambda y: F.get(F.transform(F.array(F.array_sort(F.filter(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(pts) - 2, F.lit(0))),
+        lambda i: _crossing(F.get(pts, i), F.get(pts, i + 1), y)), lambda x: x.isNotNull()))),
+        lambda xs: F.struct(((F.get(xs, F.lit(0)) + F.get(xs, F.lit(1))) / 2).alias("x"), y.alias("y"))), F.lit(0))), F.lit(0))
+
+
+def _crossing(a: Column, b: Column, y: Column) -> Column:
+    return F.when((a["y"] <= y) != (b["y"] <= y), a["x"] + (y - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"]))
+
+
 def ring_depths(layer: DataFrame, band: float = DEFAULT_BUCKET) -> DataFrame:
-    """(id, ring, depth): how many other rings of the same row contain the
-    ring's first vertex, by the even-odd crossing rule.
+    """(id, ring, depth): how many larger rings of the same row contain the
+    ring, by the even-odd crossing rule for a point inside it.
+
+    Rings may touch, so a vertex can lie on another ring; a point inside the
+    ring does not lie on a larger one.
 
     Edges are exploded into horizontal bands and joined with the probe
     points on (id, band), so only edges near a probe's scanline are tested.
@@ -121,13 +139,15 @@ def ring_depths(layer: DataFrame, band: float = DEFAULT_BUCKET) -> DataFrame:
     rings = ring_rows(layer)
     probes = rings.select(
         "id", F.col("ring").alias("probe_ring"),
-        F.col("pts")[0]["x"].alias("px"), F.col("pts")[0]["y"].alias("py"),
-    ).where(F.col("px").isNotNull())
+        F.expr(f"abs({signed_area_sql('pts')})").alias("probe_area"), inner_point("pts").alias("p"),
+    ).select("id", "probe_ring", "probe_area", F.col("p.x").alias("px"), F.col("p.y").alias("py")).where("px is not null")
     probes = probes.withColumn("band", F.floor(F.col("py") / band).cast("long"))
-    edges = edge_rows(rings, keep=["id", "ring"]).where(F.col("y0") != F.col("y1"))
+    sized = rings.withColumn("area", F.expr(f"abs({signed_area_sql('pts')})"))
+    edges = edge_rows(sized, keep=["id", "ring", "area"]).where(F.col("y0") != F.col("y1"))
     edges = edges.withColumn("band", F.explode(_bands(F.least("y0", "y1"), F.greatest("y0", "y1"), band)))
     hits = probes.join(edges, ["id", "band"]).where(
         (F.col("ring") != F.col("probe_ring"))
+        & (F.col("area") > F.col("probe_area"))
         & (F.least("y0", "y1") <= F.col("py"))
         & (F.col("py") < F.greatest("y0", "y1"))
     )

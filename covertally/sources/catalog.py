@@ -42,11 +42,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def storage_root(spark: SparkSession) -> str:
     """Folder for published tables: covertally.output.dir, else a folder
-    inside the session's checkpoint folder."""
+    inside the configured checkpoint folder.
+
+    Spark adds a new subfolder to spark.checkpoint.dir in every session; the
+    root leaves it out, so that later sessions find the same tables."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/covertally"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return folder.rstrip("/") + "/covertally"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names; other errors are raised."""
+    context = spark.sparkContext
+    where = context._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(context._jsc.hadoopConfiguration()).exists(where)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    context = spark.sparkContext
+    where = context._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
 
 
 def new_version() -> str:
@@ -70,10 +88,9 @@ def version_path(root: str, name: str, version: str) -> str:
 
 def current(spark: SparkSession, root: str, name: str):
     """(version, path, format) of the current version of `name`, or None."""
-    try:
-        cat = spark.read.schema(CATALOG_SCHEMA).parquet(_catalog_path(root))
-    except Exception:  # no catalog yet
+    if not path_exists(spark, _catalog_path(root)):
         return None
+    cat = spark.read.schema(CATALOG_SCHEMA).parquet(_catalog_path(root))
     row = cat.where(F.col("name") == name).orderBy(F.col("version").desc()).limit(1).collect()
     if not row:
         return None

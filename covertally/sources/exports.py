@@ -10,6 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from covertally.sources.catalog import commit, new_version, version_path
 
 ZONE_DIR = "zone_key"
+# Spark trims blanks around written fields unless told not to.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_report(df: DataFrame, root: str, name: str, columns: list[str], order: list[str] | None = None) -> str:
@@ -21,7 +23,7 @@ def write_report(df: DataFrame, root: str, name: str, columns: list[str], order:
     out = df.select(*columns)
     if order:
         out = out.orderBy(*order)
-    out.write.option("header", True).option("quote", '"').option("escape", '"').csv(path)
+    out.write.option("header", True).option("quote", '"').option("escape", '"').options(**EXACT_TEXT).csv(path)
     commit(spark, root, name, version, path, "csv")
     return path
 
@@ -46,7 +48,8 @@ def write_per_zone(df: DataFrame, root: str, name: str, key: str = "zone", sort:
     path = version_path(root, name, version)
     rows = df.where(F.col(key).isNotNull()).withColumn(ZONE_DIR, F.col(key))
     (rows.repartition(ZONE_DIR).sortWithinPartitions(ZONE_DIR, sort)
-     .write.partitionBy(ZONE_DIR).option("header", True).option("quote", '"').option("escape", '"').csv(path))
+     .write.partitionBy(ZONE_DIR).option("header", True).option("quote", '"').option("escape", '"')
+     .options(**EXACT_TEXT).csv(path))
     commit(spark, root, name, version, path, "csv")
     return path
 
