@@ -12,9 +12,10 @@ sets that the short ones leave possible (DivideSkip). Sets that reach the
 required overlap are links.
 
 Equal sets are one node from the start. Each file first links its sets to its
-smallest one. Only sets that are still in different groups are then compared
-with each other, so a thousand near copies need a thousand searches, not a
-million pairs, and no link between groups is lost.
+smallest one. Only sets that are still in different groups, and share as many
+files as similar sets must, are then compared with each other. So a thousand near
+copies need a thousand searches, not a million pairs, and no link between groups
+is lost.
 
 Null and empty texts have no shingles and link with nothing. A text of fewer
 words than a shingle is one shingle.
@@ -69,17 +70,18 @@ def _band_parts(band: int, percent: int) -> tuple[int, int]:
     """Most shingles in which linked sets of a band can differ, and the number of parts."""
     longest = int(BAND ** (band + 1)) + 1
     most = int((100 - percent) * 2 * longest / (100 + percent))
-    return most, most + 1 + most // 16
+    return most, most + 1 + most // 12
 
 
-def filings(shingle_set: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes under which a set is filed; sets at least `percent` alike share one or are equal."""
+def filings(shingle_set: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes under which a set is filed, and how many of them an unequal set shares at least
+    if it is `percent` alike."""
     n = len(shingle_set)
     if 100 * n < percent * (n + 1):  # a single added shingle is already too much
-        return np.empty(0, dtype=np.uint64)
+        return np.empty(0, dtype=np.uint64), 1
     own = int(np.floor(np.log(n) / np.log(BAND)))
     top = int(np.floor(np.log(n * 100 / percent + 1) / np.log(BAND)))
-    out = []
+    out, shared = [], n
     for band in range(own, top + 1):
         most, parts = _band_parts(band, percent)
         part = (shingle_set >> np.uint64(33)) % np.uint64(parts)
@@ -87,10 +89,11 @@ def filings(shingle_set: np.ndarray, percent: int) -> np.ndarray:
         np.add.at(total, part, mix(shingle_set))
         filled = np.flatnonzero(np.bincount(part, minlength=parts))
         out.append(mix(total[filled] + filled.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)))
+        shared = min(shared, max(1, len(filled) - most))
         if len(filled) <= most:
             prefix = shingle_set[: n - -(-n * percent // 100) + 1]
             out.append(mix(prefix + np.uint64(1_000_003 * (band + 1))))
-    return np.concatenate(out)
+    return np.concatenate(out), shared
 
 
 def divide_skip(query: np.ndarray, sets: list[np.ndarray], needed: np.ndarray) -> list[int]:
@@ -148,10 +151,10 @@ def _file(size: int, percent: int):
             for part in slices(batch.column("text")):
                 hashes, first = shingle_sets(part, size)
                 filed = [filings(hashes[a:b], percent) for a, b in pairwise(first)]
-                times = [len(f) for f in filed]
-                columns = (np.concatenate(filed).view(np.int64), np.repeat(ids[part.first : part.first + part.rows], times),
-                           np.repeat(np.diff(first), times))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["file", "node", "n"])
+                times = [len(f) for f, _ in filed]
+                columns = (np.concatenate([f for f, _ in filed]).view(np.int64), np.repeat(ids[part.first : part.first + part.rows], times),
+                           np.repeat(np.diff(first), times), np.repeat([least for _, least in filed], times))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["file", "node", "n", "least"])
 
     return file
 
@@ -193,18 +196,21 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _across(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs (query, node) filed together but still in different groups, and not compared yet.
+    """Pairs (query, node) in different groups that are filed together often enough to be similar.
 
-    The largest group of a file is only searched, never made to query.
+    In each file the largest group is only looked at by the others, so that
+    a file with a single group gives no pairs.
     """
     groups = shared.groupBy("file", "component").count().groupBy("file").agg(
         F.count("*").alias("groups"), F.max(F.struct("count", "component")).alias("most")).where("groups > 1")
-    rows = shared.join(groups.select("file", F.col("most.component").alias("largest")), "file").where("node <> first")
+    rows = shared.join(groups.select("file", F.col("most.component").alias("largest")), "file")
     queries = rows.where("component <> largest").select(
-        "file", F.col("node").alias("query"), F.col("component").alias("own"), F.col("n").alias("m"))
-    pairs = queries.join(rows, "file").where("own <> component and (component = largest or query < node)")
+        "file", F.col("node").alias("other"), F.col("component").alias("own"), F.col("n").alias("m"), F.col("least").alias("few"))
+    pairs = queries.join(rows, "file").where("own <> component and (component = largest or other < node)")
     near = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-    return pairs.where(near).select("query", "node").distinct()
+    counted = pairs.where(near).groupBy(F.least("other", "node").alias("query"), F.greatest("other", "node").alias("node")).agg(
+        F.sum("times").alias("together"), F.max(F.greatest("least", "few")).alias("needed"))
+    return counted.where("together >= needed").select("query", "node")
 
 
 def similar_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -> DataFrame:
@@ -217,15 +223,17 @@ def similar_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) ->
     equal = ["n", "one", "two"]
     nodes = checkpointed(described.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("node")))
     firsts = small_or_shuffled(nodes.where("node is not null").select(F.col("node").alias("doc_id")).distinct())
-    filed = texts.join(firsts, "doc_id").mapInArrow(_file(size, percent), "file long, node long, n long")
+    filed = texts.join(firsts, "doc_id").mapInArrow(_file(size, percent), "file long, node long, n long, least long")
     # Files with the same members ask for the same comparisons; one of them is enough.
     files = filed.groupBy("file").agg(F.min("node").alias("first"), F.max("node").alias("last"), F.bit_xor(F.xxhash64("node")).alias("who")
                                       ).where("first < last")
-    files = checkpointed(files.groupBy("first", "last", "who").agg(F.min("file").alias("file")).select("file", "first"))
-    shared = checkpointed(filed.join(small_or_shuffled(files, BROADCAST_FILES), "file").select("file", "first", "node", "n"))
+    files = checkpointed(files.groupBy("first", "last", "who").agg(
+        F.min("file").alias("file"), F.count("*").alias("times")).select("file", "first", "times"))
+    shared = checkpointed(filed.join(small_or_shuffled(files, BROADCAST_FILES), "file").select("file", "first", "times", "node", "n", "least"))
     involved = small_or_shuffled(checkpointed(shared.select(F.col("node").alias("doc_id")).distinct()))
     sets = checkpointed(texts.join(involved, "doc_id").mapInArrow(_sets(size), "node long, shingles binary").dropDuplicates(["node"]))
-    stars = shared.where("node > first").select(F.col("first").alias("query"), "node").distinct()
+    stars = shared.where("node > first").groupBy(F.col("first").alias("query"), "node").agg(
+        F.sum("times").alias("together"), F.max("least").alias("needed")).where("together >= needed").select("query", "node")
     links = checkpointed(_links(stars, sets, percent))
     groups = components(links)
     grouped = checkpointed(shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
