@@ -78,9 +78,10 @@ def _letters_runs(host: Column, path: Column) -> Column:
 
 
 def address_words(pages: DataFrame, host: Column, path: Column, known: Sequence[str] = UNWANTED) -> Column:
-    """Words of host and path, split under a unigram model of all addresses."""
-    runs = pages.select(F.explode(_letters_runs(host, path)).alias("word")).where("length(word) > 1")
-    common = runs.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_WORDS)
+    """Words of host and path, split under a unigram model of all hosts."""
+    runs = pages.select(host.alias("host"), F.explode(_letters_runs(host, path)).alias("word")).where("length(word) > 1")
+    # Counted once a host: a name of joined words that only its own site uses is no word.
+    common = runs.distinct().groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(MAX_WORDS)
     counts = {r["word"]: r["count"] for r in common.collect()}
     # A listed word is worth knowing even where it never stands alone.
     counts.update({w: max(counts.get(w, 0), 1 + sum(counts.values()) // 10_000) for w in known if len(w) > 2})
