@@ -67,13 +67,34 @@ def test_groups_equal_a_comparison_of_all_pairs(docs):
     assert got == {d: (len(sets[d]), group[d]) for d in sets}
 
 
+def test_a_file_of_many_variants_loses_no_link(spark, monkeypatch):
+    """Made-up variants of one text with a few changed words each: some link, some do not, and all share files."""
+    monkeypatch.setattr(jaccard_join, "WIDE", 4)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 8)
+    rng = random.Random(2)
+    texts = [[f"w{i}" for i in range(90)] for _ in range(70)]
+    for i, text in enumerate(texts):
+        for _ in range(rng.randint(1, 3)):
+            text[rng.randrange(90)] = f"x{i}"
+    sets = [{tuple(t[i : i + 4]) for i in range(87)} for t in texts]
+    group = list(range(70))
+    for a in range(70):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(docs).collect()}
+    assert 1 < len(set(group)) < 70 and got == dict(enumerate(group))
+
+
 def test_search_finds_all_sets_with_enough_in_common():
     rng = np.random.default_rng(3)
     for _ in range(50):
         sets = [np.unique(rng.integers(0, 40, rng.integers(1, 40))).astype(np.uint64) for _ in range(12)]
         needed = rng.integers(1, 20, 11)
         exact = [i for i, s in enumerate(sets[1:]) if len(np.intersect1d(s, sets[0])) >= needed[i]]
-        assert sorted(jaccard_join.divide_skip(sets[0], sets[1:], needed)) == exact
+        assert sorted(jaccard_join.divide_skip(sets[0], jaccard_join.inverted_lists(sets[1:]), needed)) == exact
 
 
 def test_suffix_order_equals_sorting():
