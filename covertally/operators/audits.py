@@ -74,17 +74,20 @@ def tile_problems(tiles: DataFrame) -> DataFrame:
     not with a generated grid."""
     spark: SparkSession = tiles.sparkSession
     keys = ["tile_row", "tile_col"]
-    repeated = tiles.groupBy(*keys).count().where(F.col("count") > 1).select(*keys, F.lit("repeated").alias("problem"))
     n = F.size("values")
-    bad = tiles.where(~((F.col("width") > 0) & (n > 0) & (n % F.col("width") == 0))).select(
-        *keys, F.lit("bad length").alias("problem"))
-    empty = tiles.where((n > 0) & F.forall("values", lambda v: v == 0)).select(*keys, F.lit("no data").alias("problem"))
+    bad = ~((F.col("width") > 0) & (n > 0) & (n % F.col("width") == 0))
+    empty = (n > 0) & F.forall("values", lambda v: v == 0)
+    # One pass over the values tells all that is wrong with the tiles of an address.
+    per_address = tiles.select(*keys, bad.alias("bad"), empty.alias("empty")).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("times"), F.max("bad").alias("bad"), F.max("empty").alias("empty"))
+    problems = per_address.select(*keys, F.explode(F.array_compact(F.array(
+        F.when(F.col("times") > 1, "repeated"), F.when(F.col("bad"), "bad length"), F.when(F.col("empty"), "no data"),
+    ))).alias("problem"))
     present = tiles.select(*keys).distinct()
     b = present.agg(F.min("tile_row").alias("r0"), F.max("tile_row").alias("r1"),
                     F.min("tile_col").alias("c0"), F.max("tile_col").alias("c1")).collect()[0]
-    problems = repeated.unionByName(bad).unionByName(empty)
     if b["r0"] is None:
-        return problems.distinct()
+        return problems
     r0, r1, c0, c1 = b["r0"], b["r1"], b["c0"], b["c1"]
     from pyspark.sql import Window
 
@@ -103,7 +106,7 @@ def tile_problems(tiles: DataFrame) -> DataFrame:
         "tile_row", F.explode(F.sequence(F.lit(c0), F.lit(c1))).alias("tile_col"))
     missing = inner.unionByName(tail).unionByName(empty_rows).select(
         F.col("tile_row").cast("int"), F.col("tile_col").cast("int"), F.lit("missing").alias("problem"))
-    return problems.unionByName(missing).distinct()
+    return problems.unionByName(missing)
 
 
 def _segments_meet(c) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from covertally.functions.lattice import DEFAULT_LATTICE, Lattice
 from covertally.operators import vector as V
+from covertally.operators.common import bounded_broadcast
 
 NO_DATA = "no data"
 
@@ -40,8 +41,15 @@ def well_formed(tiles: DataFrame) -> Column:
 
 
 def clean_tiles(tiles: DataFrame) -> DataFrame:
-    """Well-formed tiles, one per address (repeated addresses hold copies)."""
-    return tiles.where(well_formed(tiles)).dropDuplicates(["tile_row", "tile_col"])
+    """Well-formed tiles, one per address (repeated addresses hold copies).
+
+    Repeated addresses are found from the address columns alone, so only the
+    few tiles that have one are shuffled and sorted with their pixels."""
+    address = ["tile_row", "tile_col"]
+    repeated = bounded_broadcast(tiles.groupBy(*address).count().where(F.col("count") > 1).select(*address))
+    good = tiles.where(well_formed(tiles))
+    return good.join(repeated, address, "left_anti").select(*tiles.columns).unionByName(
+        good.join(repeated, address, "left_semi").dropDuplicates(address).select(*tiles.columns))
 
 
 def raster_pixels(tiles: DataFrame) -> DataFrame:
@@ -62,6 +70,20 @@ def tile_widths(tiles: DataFrame) -> list[int]:
     return sorted(r[0] for r in tiles.select("width").where("width > 0").distinct().collect())
 
 
+def address_range(ends: tuple[int, int], widths: list[int]) -> tuple[int, int]:
+    """First and last tile row (or column) that can hold pixel rows (or columns) `ends`."""
+    return min(ends[0] // w for w in widths), max(ends[1] // w for w in widths)
+
+
+def tiles_under(iv: DataFrame, tiles: DataFrame, widths: list[int]) -> DataFrame:
+    """Tiles in the box of the (stored) intervals, by plain address ranges that reach the scan."""
+    box = iv.agg(F.min("row"), F.max("row"), F.min("a"), F.max("b")).first()
+    if box[0] is None:
+        return tiles.where(F.lit(False))
+    return tiles.where(F.col("tile_row").between(*address_range(box[:2], widths))
+                       & F.col("tile_col").between(*address_range(box[2:], widths)))
+
+
 # ---------------------------------------------------------------- spans
 
 def stacked_spans(layers: DataFrame, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
@@ -175,17 +197,17 @@ LAYERS = ["county", "unit", "cell"]
 
 
 def label_intervals(spans: DataFrame, names: list[str]) -> DataFrame:
-    """Merge resolved spans (layer, id, label, row, c0, c1) of the layers
-    `names` into intervals (row, a, b) with, per layer, the holding polygon
-    `<layer>_id` and `<layer>_label` (null where none holds the pixels).
-    Intervals held by no layer are dropped.
+    """Merge resolved spans (layer, id, row, c0, c1) of the layers `names`
+    into intervals (row, a, b) with, per layer, the holding polygon
+    `<layer>_id` (null where none holds the pixels).  Intervals held by no
+    layer are dropped.
 
     Every span start and every span end + 1 is a boundary; between two
     consecutive boundaries each layer is constant.  A running `last(...
     ignorenulls)` over span starts per row finds, at each boundary, the
     latest span of each layer that started at or before it."""
-    payload = "struct<c1:bigint,id:bigint,label:string>"
-    here = F.struct(F.col("c1").alias("c1"), F.col("id").alias("id"), F.col("label").alias("label"))
+    payload = "struct<c1:bigint,id:bigint>"
+    here = F.struct(F.col("c1").alias("c1"), F.col("id").alias("id"))
     none = F.lit(None).cast(payload)
     # One pass per span: its start (carrying the span) and two boundaries,
     # at the start and one past the end.
@@ -210,7 +232,6 @@ def label_intervals(spans: DataFrame, names: list[str]) -> DataFrame:
     for n in names:
         live = F.col(f"_c_{n}.c1") >= F.col("pos")
         cols.append(F.when(live, F.col(f"_c_{n}.id")).alias(f"{n}_id"))
-        cols.append(F.when(live, F.col(f"_c_{n}.label")).alias(f"{n}_label"))
         held.append(live)
     any_held = held[0]
     for h in held[1:]:
@@ -268,8 +289,6 @@ def tile_slices(iv: DataFrame, tiles: DataFrame, widths: list[int]) -> DataFrame
     lo = F.greatest("a", F.col("tile_col") * F.col("width"))
     hi = F.least("b", F.col("tile_col") * F.col("width") + F.col("width") - 1)
     pieces = pieces.select(*[c for c in pieces.columns if c not in ("a", "b")], lo.alias("a"), hi.alias("b"))
-    # Join on the tile address alone: the de-duplicated tiles are already
-    # hash-partitioned on it, so only the (much smaller) interval side moves.
     pieces = pieces.withColumnRenamed("width", "_piece_width")
     j = pieces.join(tiles.select("tile_row", "tile_col", "width", "values"), ["tile_row", "tile_col"]).where(
         F.col("width") == F.col("_piece_width")).drop("_piece_width")

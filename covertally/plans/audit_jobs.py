@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from covertally.operators import audits as A
 from covertally.operators.legacy import legacy_area_load
-from covertally.sources.catalog import checkpoint_dir, publish, storage_root
+from covertally.sources.catalog import publish, storage_root
 from covertally.sources.tables import Tables
 
 
 def histogram_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and pixels per validation reason.  Flagged rows go to the table
     `histogram_quarantine` with their reasons; clean rows to
-    `histogram_clean`, unchanged."""
+    `histogram_clean`, unchanged.  The summary is counted from the few columns
+    that the rules need."""
     t = Tables(spark, tables_dir)
-    checkpoint_dir(spark)
-    flagged = A.histogram_reasons(t.cover_hist, t.cover_legend).checkpoint()
+    flagged = A.histogram_reasons(t.cover_hist, t.cover_legend)
     root = storage_root(spark)
     publish(flagged.where(F.size("reasons") > 0), root, "histogram_quarantine")
     publish(flagged.where(F.size("reasons") == 0).drop("reasons"), root, "histogram_clean")

@@ -3,7 +3,7 @@ histogram and zone-cell areas.  Each takes (spark, tables_dir)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertally.functions.columns import acres_or_null
@@ -15,18 +15,19 @@ from covertally.plans.vector_jobs import overlay_area, zone_directory
 from covertally.sources.catalog import checkpoint_dir, publish, storage_root
 from covertally.sources.tables import Tables
 
-HIST_KEYS = ["county_id", "county_label", "unit_id", "unit_label", "cell_id", "cell_label"]
+def _layers(t: Tables) -> dict[str, tuple[DataFrame, Column]]:
+    """Polygons and label of each layer; a unit polygon without a code is labelled ''."""
+    return {
+        "county": (t.county_shapes, F.col("county")),
+        "unit": (t.unit_shapes, F.coalesce(F.col("unit"), F.lit(""))),
+        "cell": (t.cell_shapes, F.col("cell")),
+    }
 
 
 def layer_spans(t: Tables, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
     """Resolved spans (layer, id, label, row, c0, c1) of the county, unit
-    and cell layers, rasterized in one pass; a unit polygon without a code
-    is labelled ''."""
-    return R.rasterize_layers({
-        "county": (t.county_shapes, F.col("county")),
-        "unit": (t.unit_shapes, F.coalesce(F.col("unit"), F.lit(""))),
-        "cell": (t.cell_shapes, F.col("cell")),
-    }, lattice)
+    and cell layers, rasterized in one pass."""
+    return R.rasterize_layers(_layers(t), lattice)
 
 
 def coverage_intervals(t: Tables, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame | None:
@@ -41,15 +42,17 @@ def coverage_intervals(t: Tables, lattice: Lattice = DEFAULT_LATTICE) -> DataFra
     return iv.checkpoint()
 
 
-def _labels(df: DataFrame) -> list:
-    return [
-        F.col("county_id").alias("county_cat"), F.coalesce("county_label", F.lit(H.NO_DATA)).alias("county"),
-        F.col("unit_id").alias("unit_cat"), F.coalesce("unit_label", F.lit(H.NO_DATA)).alias("unit"),
-        F.col("cell_id").alias("cell_cat"), F.coalesce("cell_label", F.lit(H.NO_DATA)).alias("cell"),
-    ]
-
+def count_tiles(t: Tables, intervals: DataFrame, tiles: DataFrame, widths: list[int]) -> DataFrame:
+    """Pixel counts of clean tiles per (county, unit, cell polygon, code).
 
-HIST_SCHEMA_COLUMNS = ["county_cat", "county", "unit_cat", "unit", "cell_cat", "cell", "code", "n"]
+    Pixels are counted by polygon id; the labels join the counts, not the pixels."""
+    counts = R.count_slices(R.tile_slices(intervals, tiles, widths), [f"{name}_id" for name in R.LAYERS])
+    columns = []
+    for name, (layer, label) in _layers(t).items():
+        labels = layer.groupBy(F.col("id").alias(f"{name}_id")).agg(F.max(label).alias(f"{name}_label"))
+        counts = counts.join(bounded_broadcast(labels), f"{name}_id", "left")
+        columns += [F.col(f"{name}_id").alias(f"{name}_cat"), F.coalesce(f"{name}_label", F.lit(H.NO_DATA)).alias(name)]
+    return counts.select(*columns, F.col("code").cast("int").alias("code"), F.col("n").cast("long").alias("n"))
 
 
 def zonal_histogram(t: Tables, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
@@ -60,12 +63,10 @@ def zonal_histogram(t: Tables, lattice: Lattice = DEFAULT_LATTICE) -> DataFrame:
         [], "county_cat bigint, county string, unit_cat bigint, unit string, cell_cat bigint, cell string, code int, n bigint")
     if iv is None:
         return empty
-    tiles = R.clean_tiles(t.raster_tiles)
     widths = R.tile_widths(t.raster_tiles)
     if not widths:
         return empty
-    counts = R.count_slices(R.tile_slices(iv, tiles, widths), HIST_KEYS)
-    return counts.select(*_labels(counts), F.col("code").cast("int").alias("code"), F.col("n").cast("long").alias("n"))
+    return count_tiles(t, iv, R.clean_tiles(R.tiles_under(iv, t.raster_tiles, widths)), widths)
 
 
 def zonal_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,16 +121,19 @@ def rasterize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def align_raster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raster pixels inside the snapped extent of the grid-cell layer.
-    Tiles outside the window are dropped before their pixels are expanded."""
+    Tiles outside the window are dropped by address, most of them in the scan."""
     t = Tables(spark, tables_dir)
     window = R.layer_window(t.cell_shapes)
-    if window is None:
+    widths = R.tile_widths(t.raster_tiles)
+    if window is None or not widths:
         return spark.createDataFrame([], "row int, col int, value int")
     (r0, r1), (c0, c1) = window
     w = F.col("width")
     tiles = t.raster_tiles.where(
-        (F.col("tile_row") * w <= r1) & (F.col("tile_row") * w + F.size("values") / w - 1 >= r0)
-        & (F.col("tile_col") * w <= c1) & (F.col("tile_col") * w + w - 1 >= c0)
+        (F.col("tile_row") <= R.address_range((r0, r1), widths)[1])
+        & F.col("tile_col").between(*R.address_range((c0, c1), widths))
+        # A tile may have more rows than columns, so its last row depends on its values.
+        & (F.col("tile_row") * w + F.size("values") / w - 1 >= r0)
     )
     px = R.raster_pixels(tiles)
     return px.where(F.col("row").between(r0, r1) & F.col("col").between(c0, c1))
@@ -151,7 +155,8 @@ def apply_mask_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     widths = R.tile_widths(t.raster_tiles)
     if iv is None or not widths:
         return spark.createDataFrame([], "row int, col int, value int")
-    slices = R.tile_slices(iv.select("row", "a", "b"), R.clean_tiles(t.raster_tiles), widths)
+    tiles = R.clean_tiles(R.tiles_under(iv, t.raster_tiles, widths))
+    slices = R.tile_slices(iv.select("row", "a", "b"), tiles, widths)
     return R.slice_pixels(slices).select("row", "col", "value")
 
 
