@@ -1,14 +1,14 @@
 """Find licence notices in documents and tell which licence they name.
 
-Paragraphs that use a word of licensing are scored by a logistic regression on
-their words and word pairs. It is trained on short notices of each family, and
+Paragraphs that use a word of licensing, or share a word pair with a notice, are
+scored by a logistic regression on their words and word pairs. It is trained on short notices of each family, and
 on sentences that only talk about licences; those form the unknown class. A
 prediction counts as confirmed if the paragraph also shares enough word runs with
 a notice of its family.
 
-Scoring is a join with the small table of weights and a sum per paragraph. Every
-notice has a word of licensing, so a paragraph without one can never be
-confirmed and is left out. Null and empty texts have no paragraphs.
+Scoring is a join with the small table of weights and a sum per paragraph. Only
+shared word pairs confirm a prediction, so a paragraph without one and without a
+word of licensing is left out. Null and empty texts have no paragraphs.
 """
 
 from __future__ import annotations
@@ -67,6 +67,18 @@ def train(notices: dict[str, tuple[str, ...]], penalty: float = 1e-5, steps: int
     return {g: w.tolist() for g, w in zip(grams, weights, strict=True)}
 
 
+def _speaks_of_licensing(text: Column, notices: dict[str, tuple[str, ...]]) -> Column:
+    """Whether a text has a word of licensing or a word pair of any notice."""
+    followers: dict[str, set[str]] = {}
+    for gram in set().union(*(_grams(t) for texts in notices.values() for t in texts)):
+        first, blank, second = gram.partition(" ")
+        if blank:
+            followers.setdefault(first, set()).add(second)
+    pairs = "|".join(f"{first}[^a-z0-9]+(?:{'|'.join(sorted(after))})" for first, after in sorted(followers.items()))
+    cue = text.rlike(CUE)
+    return cue | F.lower(text).rlike(f"(?<![a-z0-9])(?:{pairs})(?![a-z0-9])") if pairs else cue
+
+
 def _paragraph_grams(paragraph: Column) -> Column:
     words = F.array_remove(F.split(F.lower(paragraph), "[^a-z0-9]+"), "")
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, F.coalesce(b, F.lit(""))))
@@ -89,7 +101,7 @@ def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
              for own in [[g for g in _grams(t) if " " in g]] for g in own]
     templates = F.broadcast(spark.createDataFrame(pairs, "gram string, family int, notice int, size int"))
     marked = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(
-        F.split("text", "\n")).alias("paragraph", "body")).where(F.col("body").rlike(CUE))
+        F.split("text", "\n")).alias("paragraph", "body")).where(_speaks_of_licensing(F.col("body"), notices))
     grams = marked.select("doc_id", "row", "paragraph", _paragraph_grams(F.col("body")).alias("grams"))
     grams = grams.select("doc_id", "row", "paragraph", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     key = ["doc_id", "row", "paragraph"]

@@ -217,6 +217,13 @@ def test_licence_families(spark):
     assert got == [(1, "MIT", True), (3, "unknown", False)]
 
 
+def test_notices_without_a_word_of_licensing_are_found(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved."), (2, "Creative Commons Attribution 4.0 International"),
+                                  (3, "Nothing to see.")], "doc_id long, text string")
+    got = {r["doc_id"]: (r["family"], r["confirmed"]) for r in licences.find_licences(docs).collect()}
+    assert got == {1: ("Reserved", True), 2: ("CC-BY", True)}
+
+
 def test_empty_tables_give_empty_results(nothing, items, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [jaccard_join.similar_groups(nothing), suffix_dedup.repeats_report(nothing), mixing.mix(nothing),
