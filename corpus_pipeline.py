@@ -36,8 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    text_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
-    return sharding.shuffle_into_shards(docs, SHARDS, seed=17, row_bytes=text_bytes)
+    return sharding.shuffle_into_shards(docs, SHARDS, seed=17, row_bytes=sharding.text_bytes(F.col("text")))
 
 
 STAGES = [
@@ -55,6 +54,10 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{out}/{number}"
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        result = stage(spark, docs, folder)
+        if stage is shuffle_into_shards:
+            docs = sharding.store_shards(result, path)
+        else:
+            result.write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

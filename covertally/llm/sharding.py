@@ -4,7 +4,8 @@ Two passes, as for a deck too large for memory. The first scatters rows into
 buckets by a seeded hash of the whole row, each bucket small enough for one
 task. The second puts every bucket into a fixed order and then shuffles it with
 Fisher-Yates. Buckets laid end to end give one random order of the corpus, and
-shards are equal runs of it, so their row counts differ by at most one.
+shards are equal runs of it, so their row counts differ by at most one. Whole
+rows are moved and leave in their new order; each shard is stored in its own folder.
 
 The order depends on the rows and the seed alone, never on how Spark happened to
 read or move them, so a task that runs again after a loss gives the same rows
@@ -14,13 +15,15 @@ ordinary values; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from covertally.llm.spark_io import free_name
+from covertally.llm.spark_io import checkpoint_folder, free_name
 
 BUCKET_BYTES = 32 << 20
 
@@ -42,8 +45,9 @@ def _shuffled(key: str, place: str, seed: int):
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, row_bytes: Column | None = None,
                         bucket_bytes: int = BUCKET_BYTES, shard: str = "shard", slot: str = "slot") -> DataFrame:
-    """Add `shard` (0 to shards - 1) and `slot` (place in the shard, from 0) to every row.
+    """All rows in shuffled order, with `shard` (0 to shards - 1) and `slot` (place in the shard, from 0).
 
+    Every partition holds whole buckets, in order of shard and slot.
     `row_bytes` estimates the memory of a row (default: 64 bytes) and sets the
     number of buckets. Columns named like the new ones are replaced.
     """
@@ -69,14 +73,29 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, row_bytes:
     return placed.join(F.broadcast(starts) if buckets <= 100_000 else starts, bucket).select(
         *[F.col(f"`{c}`") for c in docs.columns],
         F.when(in_long, F.floor(at / (base + 1))).otherwise(longer + F.floor((at - edge) / size)).cast("int").alias(shard),
-        F.when(in_long, at % (base + 1)).otherwise((at - edge) % size).cast("long").alias(slot))
+        F.when(in_long, at % (base + 1)).otherwise((at - edge) % size).cast("long").alias(slot)
+    ).sortWithinPartitions(shard, slot)
+
+
+def store_shards(placed: DataFrame, folder: str, shard: str = "shard") -> DataFrame:
+    """Write shuffled rows into a new folder, a subfolder for each shard, and return the stored table.
+
+    The rows of every file are in order of their slots.
+    """
+    placed.write.partitionBy(shard).parquet(folder)
+    written = placed.sparkSession.read.schema(placed.schema).parquet(folder)
+    return written.select(*[F.col(f"`{c}`") for c in placed.columns])
+
+
+def text_bytes(text: Column) -> Column:
+    """Estimated memory of a row with this text."""
+    return F.coalesce(F.octet_length(text), F.lit(0)) + 64
 
 
 def shard_plan(docs: DataFrame, shards: int = 24, seed: int = 17) -> DataFrame:
-    """Place of every document in shards of equal row counts, with its size and checksum."""
+    """Store the documents in shards of equal row counts; give the place, size and checksum of each as stored."""
+    placed = shuffle_into_shards(docs, shards, seed, text_bytes(F.col("text")))
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-                       F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(rows, shards, seed).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return store_shards(placed, f"{checkpoint_folder(docs.sparkSession)}/shards-{uuid.uuid4().hex}").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

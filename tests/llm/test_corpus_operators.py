@@ -162,6 +162,20 @@ def test_shards_are_equal_and_stable(docs):
     assert sorted((r[4], r[5]) for r in placed[0]) == sorted((s, i) for s, n in sizes.items() for i in range(n))
 
 
+def test_shards_hold_whole_rows_in_shuffled_order(spark, docs, tmp_path):
+    placed = sharding.shuffle_into_shards(docs, 3, seed=1)
+    stored = sharding.store_shards(placed, f"{tmp_path}/shards")
+    assert stored.columns == [*docs.columns, "shard", "slot"]
+    assert sorted(map(repr, stored.select(docs.columns).collect())) == sorted(map(repr, docs.collect()))
+    assert sorted(p.name for p in (tmp_path / "shards").glob("shard=*")) == ["shard=0", "shard=1", "shard=2"]
+    ids = []
+    for file in (tmp_path / "shards").glob("shard=*/*.parquet"):
+        rows = spark.read.parquet(str(file)).coalesce(1).collect()
+        assert [r["slot"] for r in rows] == sorted(r["slot"] for r in rows)
+        ids += [[r["doc_id"] for r in rows]]
+    assert any(i != sorted(i) for i in ids)
+
+
 def test_word_runs_and_lines_are_counted(docs):
     got = {r["doc_id"]: r for r in host_rules.judge_documents(docs).collect()}
     assert len(got) == docs.count()
