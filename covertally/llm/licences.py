@@ -6,19 +6,27 @@ on sentences that only talk about licences; those form the unknown class. A
 prediction counts as confirmed if the paragraph also shares enough word runs with
 a notice of its family.
 
-Scoring is a join with the small table of weights and a sum per paragraph. Only
+Text around a notice weakens its score, so long paragraphs are also scored in
+overlapping windows of several sizes, and the best result counts: a confirmed one
+before others, then the most probable.
+
+Scoring is a join with the small table of weights and a sum per window. Only
 shared word pairs confirm a prediction, so a paragraph without one and without a
 word of licensing is left out. Null and empty texts have no paragraphs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 CUE = r"(?i)licen[cs]|copyright|permission|warranty|redistribut|public domain"
+#: Words in a window; each begins half a window after the one before it.
+WINDOWS = (12, 24, 48)
 #: Typical notices by licence family.
 NOTICES = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT license.", "This project is MIT licensed.",
@@ -79,8 +87,17 @@ def _speaks_of_licensing(text: Column, notices: dict[str, tuple[str, ...]]) -> C
     return cue | F.lower(text).rlike(f"(?<![a-z0-9])(?:{pairs})(?![a-z0-9])") if pairs else cue
 
 
-def _paragraph_grams(paragraph: Column) -> Column:
-    words = F.array_remove(F.split(F.lower(paragraph), "[^a-z0-9]+"), "")
+def _windows(words: Column, sizes: Sequence[int]) -> Column:
+    """All words, and if they are more than a window holds, every window of that size."""
+    def cut(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - size // 2, F.lit(size // 2))
+        return F.when(F.size(words) > size, F.transform(starts, lambda at: F.slice(words, at, size))).otherwise(
+            F.array().cast("array<array<string>>"))
+
+    return F.concat(F.array(words), *map(cut, sizes))
+
+
+def _grams_of(words: Column) -> Column:
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, F.coalesce(b, F.lit(""))))
     return F.array_distinct(F.concat(words, pairs))
 
@@ -94,27 +111,38 @@ def find_licences(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
     """
     spark, families = docs.sparkSession, list(notices)
     weights = train(notices)
+    # Each notice's word pairs stand beside the weights, to compare paragraphs with the notices themselves.
+    own = [(i, {g for g in _grams(t) if " " in g}) for i, texts in enumerate(notices.values()) for t in texts]
+    own = [(i, pairs) for i, pairs in own if pairs]
+    columns = [*(f"w{i}" for i in range(len(families))), *(f"n{k}" for k in range(len(own)))]
     model = F.broadcast(spark.createDataFrame(
-        [(g, i, w) for g, ws in weights.items() if g for i, w in enumerate(ws)], "gram string, family int, weight double"))
-    # Pairs of words by notice, to compare paragraphs with the notices themselves.
-    pairs = [(g, i, n, len(own)) for i, texts in enumerate(notices.values()) for n, t in enumerate(texts)
-             for own in [[g for g in _grams(t) if " " in g]] for g in own]
-    templates = F.broadcast(spark.createDataFrame(pairs, "gram string, family int, notice int, size int"))
+        [(g, *ws, *(float(g in pairs) for _, pairs in own)) for g, ws in weights.items() if g],
+        ", ".join(["gram string", *(f"{c} double" for c in columns)])))
+    sizes = [*WINDOWS]
+    while sizes[-1] < 2 * max(len(t.split()) for texts in notices.values() for t in texts):
+        sizes.append(2 * sizes[-1])
     marked = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(
         F.split("text", "\n")).alias("paragraph", "body")).where(_speaks_of_licensing(F.col("body"), notices))
-    grams = marked.select("doc_id", "row", "paragraph", _paragraph_grams(F.col("body")).alias("grams"))
-    grams = grams.select("doc_id", "row", "paragraph", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
-    key = ["doc_id", "row", "paragraph"]
+    words = F.array_remove(F.split(F.lower("body"), "[^a-z0-9]+"), "")
+    windows = marked.select("doc_id", "row", "paragraph", words.alias("words")).select(
+        "doc_id", "row", "paragraph", F.posexplode(_windows(F.col("words"), sizes)).alias("window", "words"))
+    windows = windows.where((F.col("window") == 0) | _speaks_of_licensing(F.array_join("words", " "), notices))
+    key = ["doc_id", "row", "paragraph", "window"]
+    grams = windows.select(*key, _grams_of(F.col("words")).alias("grams"))
+    grams = grams.select(*key, F.size("grams").alias("n"), F.explode("grams").alias("gram"))
     sums = grams.join(model, "gram", "left").groupBy(*key, "n").agg(*[
-        F.sum(F.when(F.col("family") == i, F.col("weight")).otherwise(0.0)).alias(f"s{i}") for i in range(len(families))])
-    logits = [F.col(f"s{i}") / F.sqrt(F.col("n") + 1) + weights[""][i] for i in range(len(families))]
+        F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in columns])
+    logits = [F.col(f"w{i}") / F.sqrt(F.col("n") + 1) + weights[""][i] for i in range(len(families))]
     total = sum((F.exp(x) for x in logits[1:]), F.exp(logits[0]))
-    best = F.greatest(*[F.struct((F.exp(x) / total).alias("p"), F.lit(i).alias("family")) for i, x in enumerate(logits)])
-    scored = sums.select(*key, best.alias("best")).select(*key, "best.p", "best.family")
-    shared = grams.join(templates, "gram").groupBy(*key, "family", "notice", "size").count().groupBy(*key, "family").agg(
-        F.max(F.col("count") / F.col("size")).alias("shared"))
+    shared = [F.greatest(F.lit(0.0), F.lit(0.0), *(F.col(f"n{k}") / len(pairs) for k, (f, pairs) in enumerate(own) if f == i))
+              for i in range(len(families))]
+    best = F.greatest(*[F.struct((F.exp(x) / total).alias("p"), F.lit(i).alias("family"), shared[i].alias("shared"))
+                        for i, x in enumerate(logits)])
     names = F.array(*[F.lit(f) for f in families])
     sure = (F.col("p") >= limit) & (F.get(names, F.col("family")) != UNKNOWN)
-    return scored.join(shared, [*key, "family"], "left").select(
-        "doc_id", "paragraph", F.when(sure, F.get(names, F.col("family"))).otherwise(UNKNOWN).alias("family"),
-        F.col("p").alias("probability"), (sure & (F.coalesce("shared", F.lit(0.0)) >= overlap)).alias("confirmed"))
+    judged = sums.select(*key, best.alias("best")).select(*key, "best.*").select(
+        *key, F.when(sure, F.get(names, F.col("family"))).otherwise(UNKNOWN).alias("family"),
+        F.col("p").alias("probability"), (sure & (F.col("shared") >= overlap)).alias("confirmed"))
+    result = F.max(F.struct("confirmed", "probability", "family")).alias("best")
+    return judged.groupBy("doc_id", "row", "paragraph").agg(result).select(
+        "doc_id", "paragraph", "best.family", "best.probability", "best.confirmed")

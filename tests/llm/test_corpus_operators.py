@@ -238,6 +238,15 @@ def test_notices_without_a_word_of_licensing_are_found(spark):
     assert got == {1: ("Reserved", True), 2: ("CC-BY", True)}
 
 
+def test_notices_inside_long_lines_are_found(spark):
+    filler = [f"filler{i}" for i in range(600)]
+    texts = [" ".join([*filler[:at], notice, *filler[at:]]) for at in (0, 295, 301, 600)
+             for notice in ("Released under the MIT License.", licences.NOTICES["MIT"][3])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r["family"], r["confirmed"]) for r in licences.find_licences(docs).collect()]
+    assert got == [("MIT", True)] * len(texts)
+
+
 def test_empty_tables_give_empty_results(nothing, items, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     results = [jaccard_join.similar_groups(nothing), suffix_dedup.repeats_report(nothing), mixing.mix(nothing),
