@@ -45,7 +45,7 @@ PLAIN = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
 _EDGE = b".,;:?!\"'()[]{}<>*#%&|~^_=/\\+-`"
 _DISGUISED = re.compile(rb"[a-z@$0-9!|+(*#%._-]*[a-z@$!|+(*#%._-][a-z@$0-9!|+(*#%._-]*")
 _SPELLED = re.compile(rb"(?<![^\x20\x09-\x0d])(?:[a-z0-9@$!][ .\-_]){2,}[a-z0-9@$!](?![^\x20\x09-\x0d.,;:?!])", re.I)
-_TRIPLE = re.compile(rb"([a-z])\1\1")
+_DOUBLE = re.compile(rb"([a-z])\1")
 
 
 def _letters() -> np.ndarray:
@@ -128,6 +128,13 @@ class _Restorer:
         edge = np.zeros(257, dtype=bool)
         edge[list(_EDGE)] = True
         data = np.append(part.data, 0)
+        # Marks at the edges may be letters too ("!diot"), so such words are also read with them.
+        mark = edge.copy()
+        mark[[ord(c) for c in LOOKALIKES]] = False
+        outer, outer_end = start.copy(), end.copy()
+        for _ in range(4):
+            outer += mark[data[outer]] & (outer < outer_end)
+            outer_end -= mark[data[outer_end - 1]] & (outer_end > outer)
         for _ in range(4):
             start += edge[data[start]] & (start < end)
             end -= edge[data[end - 1]] & (end > start)
@@ -137,10 +144,17 @@ class _Restorer:
             token = part.data[start[i] : end[i]].tobytes().lower()
             if _DISGUISED.fullmatch(token):
                 out[found.row[i]].append(self._restore(token))
-        same = (part.data[2:] == part.data[1:-1]) & (part.data[1:-1] == part.data[:-2]) & PLAIN[part.data[2:]]
+        for i in np.flatnonzero(((outer < start) | (outer_end > end)) & (end > start)).tolist():
+            for a in range(outer[i], start[i] + 1):
+                for b in {int(end[i]), int(outer_end[i])}:
+                    token = part.data[a:b].tobytes().lower()
+                    if b - a > 2 and (a < start[i] or b > end[i]) and _DISGUISED.fullmatch(token):
+                        out[found.row[i]].append(self._restore(token))
+        lower = part.data | np.where((part.data >= 65) & (part.data <= 90), 32, 0).astype(np.uint8)
+        same = (lower[1:] == lower[:-1]) & (lower[1:] >= 97) & (lower[1:] <= 122)
         for at in np.unique(np.searchsorted(found.start, np.flatnonzero(same), side="right") - 1).tolist():
             token = part.data[start[at] : end[at]].tobytes().lower()
-            if _TRIPLE.search(token) and _DISGUISED.fullmatch(token):
+            if _DOUBLE.search(token) and _DISGUISED.fullmatch(token):
                 out[found.row[at]].append(self._restore(token))
         single = end - start == 1
         alone = np.flatnonzero(single[2:] & single[1:-1] & single[:-2])

@@ -213,6 +213,17 @@ def test_toxic_words_count_in_any_spelling(spark):
     assert [s >= 0.5 for s in scores] == [True, False, True, False]
 
 
+def test_signs_at_the_edges_and_doubled_letters_hide_nothing(spark):
+    # Invented documents; "idolater" stands for an insult. The misspelled texts are made up for the test.
+    rows = [(i, f"some plain words {i} " + ("idolater" if i % 4 == 0 else "gamble"), i % 4 == 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, bad boolean")
+    model = toxicity.fit(docs, docs.select("doc_id", F.col("bad").cast("int").alias("label")))
+    texts = ["you !dolater", "you (!dolater)!", "an !do|ater.", "iiddoollaatteerr", "IiDdOoLlAaTtEeRr", "(gamble)!", "ggaammbbllee"]
+    new = spark.createDataFrame([(t,) for t in texts], "text string")
+    scores = [r[0] for r in new.coalesce(1).select(toxicity.toxicity(model, F.col("text"), spark)).collect()]
+    assert [s >= 0.5 for s in scores] == [True] * 5 + [False] * 2
+
+
 def test_longest_rule_decides_and_joined_words_are_split(spark):
     urls = [None, "no address", "HTTPS://Www.Example.NET/en/x?q", "http://a.net/de", "http://myexample.com/de/1",
             "http://example.com/de/1", "http://casinowin.org/", "http://garden.org/x", "http://win-casino.org/",
