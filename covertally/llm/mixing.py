@@ -4,8 +4,8 @@ Targets share a total among sources by weight; no source may give more than
 `max_copies` times its own size, and what it cannot give goes to the others. A
 source gives whole copies of all its documents as far as they fit. The rest of
 its budget is a subset-sum problem over document lengths: documents are counted
-by exact length, every length gives its proportional share, and a
-bounded-knapsack program finds counts per length that fill what remains. Which
+by exact length, every length gives its proportional share, with seeded rounding,
+and a bounded-knapsack program finds counts per length for the last words. Which
 documents of a length are taken depends only on a seeded hash of doc_id and source.
 
 Only counts reach a single task: one row for each length of a source. Null
@@ -15,6 +15,7 @@ a source of their own. Documents with equal ids and lengths are taken together.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Sequence
 
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from covertally.llm.spark_io import checkpointed, free_name, small_or_shuffled
 
-#: Budgets up to this many words are filled exactly; above it the longest documents go first.
+#: What is left of a budget is filled exactly up to this many words; more is shared among all lengths again.
 EXACT_WORDS = 1 << 16
 
 
@@ -51,20 +52,32 @@ def _knapsack(budget: int, counts: list[tuple[int, int]]) -> dict[int, int]:
     return taken
 
 
-def fit_budget(budget: int, counts: dict[int, int]) -> dict[int, int]:
-    """Documents to take of each length: proportional shares first, then an exact fit of the remainder."""
+def fit_budget(budget: int, counts: dict[int, int], start: float = 0.5) -> dict[int, int]:
+    """Documents to take of each length: proportional shares first, then an exact fit of the remainder.
+
+    Shares are rounded so that fractions carry over to the next length; `start`, from 0 to below 1,
+    decides which lengths are rounded up.
+    """
     total = sum(length * count for length, count in counts.items())
     if budget >= total:
         return dict(counts)
-    taken = {length: count * budget // total for length, count in counts.items() if length}
-    rest = budget - sum(length * count for length, count in taken.items())
-    for length in sorted(taken, reverse=True):
-        if rest <= EXACT_WORDS:
-            break
-        more = min(counts[length] - taken[length], (rest - EXACT_WORDS // 2) // length)
-        if more > 0:
+    taken, rest, last = {length: 0 for length in counts if length}, budget, -1
+    while last < 0 or EXACT_WORDS < rest < last:
+        last = rest
+        spare = {length: counts[length] - n for length, n in sorted(taken.items()) if length <= rest and counts[length] > n}
+        words = sum(length * n for length, n in spare.items())
+        # Rounding errors, at most about two of the longest documents, stay inside what is left for the exact fit.
+        share = max(rest - min(2 * max(spare, default=0), EXACT_WORDS // 2, rest // 2), 0) / max(words, 1)
+        carry = start
+        for length, n in spare.items():
+            carry += n * min(share, 1.0)
+            more = min(int(carry), n, rest // length)
+            carry -= int(carry)
             taken[length] += more
             rest -= more * length
+        if rest == last and rest > EXACT_WORDS and spare:
+            taken[max(spare)] += 1
+            rest -= max(spare)
     spare = [(length, counts[length] - n) for length, n in sorted(taken.items(), reverse=True)
              if length <= rest and counts[length] > n]
     for length, more in _knapsack(rest, spare).items():
@@ -94,13 +107,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
         "most", F.coalesce(F.col("free") * F.col("weight"), F.col("most"))).alias("target"))
 
 
-def _quotas(lengths: pd.DataFrame) -> pd.DataFrame:
-    first = lengths.iloc[0]
-    size, target = int(first["source_size"]), float(first["target"])
-    copies = int(target // size) if size else 0
-    counts = dict(zip(lengths["size"].tolist(), lengths["n"].tolist(), strict=True))
-    extra = fit_budget(round(target) - copies * size, counts) if size else {}
-    return lengths.assign(copies=copies, extra=[extra.get(n, 0) for n in lengths["size"]])
+def _quotas(seed: int):
+    def quotas(lengths: pd.DataFrame) -> pd.DataFrame:
+        first = lengths.iloc[0]
+        size, target = int(first["source_size"]), float(first["target"])
+        copies = int(target // size) if size else 0
+        counts = dict(zip(lengths["size"].tolist(), lengths["n"].tolist(), strict=True))
+        start = random.Random(f"{seed} {first['source']}").random()
+        extra = fit_budget(round(target) - copies * size, counts, start) if size else {}
+        return lengths.assign(copies=copies, extra=[extra.get(n, 0) for n in lengths["size"]])
+
+    return quotas
 
 
 def _same_cell(a: DataFrame, b: DataFrame) -> Column:
@@ -121,7 +138,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     targets = source_targets(sizes, weights, share, max_copies)
     known = lengths.join(targets, lengths["source"].eqNullSafe(targets["source"])).select(lengths["*"], "source_size", "target")
     quotas = checkpointed(known.groupBy("source").applyInPandas(
-        _quotas, "source string, size long, n long, source_size long, target double, copies int, extra long"))
+        _quotas(seed), "source string, size long, n long, source_size long, target double, copies int, extra long"))
     # The last hash taken: find the range of hashes that holds it by counting, then rank that range alone.
     some = small_or_shuffled(quotas.where("extra > 0 and extra < n").select("source", "size", "extra"))
     ranged = rows.withColumn("range", F.shiftright("h", 52))

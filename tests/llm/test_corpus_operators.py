@@ -140,6 +140,17 @@ def test_budget_is_met_exactly_where_lengths_allow():
     assert mixing.fit_budget(5, {2: 10}) == {2: 2}
 
 
+def test_all_lengths_give_their_share_of_a_large_budget():
+    counts = {length: 3 for length in range(100, 2100)}
+    total = sum(length * n for length, n in counts.items())
+    picks = [mixing.fit_budget(total // 4, counts, start) for start in (0.1, 0.6)]
+    assert picks[0] != picks[1]
+    for taken in picks:
+        assert sum(length * n for length, n in taken.items()) == total // 4
+        for low in range(100, 2100, 500):
+            assert sum(taken.get(length, 0) for length in range(low, low + 500)) == pytest.approx(375, abs=8)
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mix_report(docs).collect()
     taken, targets = Counter(), {}
