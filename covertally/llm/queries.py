@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from covertally.llm import (
-    decontamination, host_rules, jaccard_join, licences, mixing, quality, sharding, suffix_dedup, toxicity, url_filter,
+    decontamination, host_rules, jaccard_join, licences, mixing, quality, sharding, sketch_dedup, suffix_dedup, toxicity,
+    url_filter,
 )
 from covertally.llm.spark_io import table
 
@@ -52,3 +53,7 @@ def host_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_plan(table(spark, folder, "documents"))
+
+
+def sketched_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return sketch_dedup.near_duplicates(table(spark, folder, "documents"))
