@@ -10,7 +10,7 @@ bands, and nodes with an equal band meet. For 25 bands of 5 registers, two sets
 with a similarity of 85 % miss each other once in two million times, more similar
 ones even less. From equal, larger and smaller registers and the known sizes of
 two sets follows the likeliest similarity. Pairs that it leaves possible are
-confirmed on the full sets, likeliest first, unless others have linked them already.
+confirmed on the full sets, unless others have linked them already.
 
 Nodes that meet are compared in blocks of bounded size; only the links that join
 groups leave a task, never all pairs.
@@ -72,7 +72,7 @@ def likeliest_similarity(n_a: np.ndarray, n_b: np.ndarray, above: np.ndarray, be
     scale = (BASE - 1) / BASE
     chance = lambda x: -np.log1p(-x * scale) / np.log(BASE)
     slope = lambda x: scale / (1 - x * scale) / np.log(BASE)
-    for _ in range(30):
+    for _ in range(16):
         middle = (low + high) / 2
         more, less = np.maximum(a - b * middle, 1e-12), np.maximum(b - a * middle, 1e-12)
         up = (size - above - below) * (b * slope(more) + a * slope(less)) / np.maximum(1 - chance(more) - chance(less), 1e-12)
@@ -115,40 +115,31 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(key).reshape(-1).view(np.int64)), pa.array(node)], ["band", "node"])
 
 
-def _share(a: np.ndarray, b: np.ndarray) -> int:
-    """Number of common elements of two sorted arrays."""
-    a, b = (a, b) if len(a) < len(b) else (b, a)
-    return int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-
-
 def similar_pairs(sets: list[np.ndarray], sketch: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join the similar sets; with two sides, those between the sides only."""
     n, size = np.array([len(s) for s in sets], dtype=np.int64), sketch.shape[1]
     least = percent / 100 - MARGIN * (percent / 100 * (1 - percent / 100) / size) ** 0.5
-    one, two = [], []
+    distinct, elements = np.unique(np.concatenate(sets), return_inverse=True)
+    first, member = np.cumsum(n) - n, np.zeros(len(distinct), dtype=bool)
+    group, links = np.arange(len(sets)), []
     for i in range(len(sets) - 1):
-        near = np.flatnonzero((np.count_nonzero(sketch[i + 1 :] == sketch[i], axis=1) >= (least - 0.05) * size)
-                              & (100 * np.minimum(n[i + 1 :], n[i]) >= percent * np.maximum(n[i + 1 :], n[i]))
-                              & ((side[i + 1 :] != side[i]) | (side[i] == 0)))
-        one.append(np.full(len(near), i))
-        two.append(near + i + 1)
-    a, b = np.concatenate(one or [np.empty(0, int)]), np.concatenate(two or [np.empty(0, int)])
-    above, below = ((x(sketch[a], sketch[b])).sum(axis=1) for x in (np.greater, np.less))
-    likely = likeliest_similarity(n[a], n[b], above, below, size)
-    order = np.argsort(-likely, kind="stable")
-    root, links = list(range(len(sets))), []
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    for i, j in zip(a[order[likely[order] >= least]].tolist(), b[order[likely[order] >= least]].tolist(), strict=True):
-        x, y = find(i), find(j)
-        if x != y:
-            common = _share(sets[i], sets[j])
-            if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
-                root[x] = y
+        rest = slice(i + 1, None)
+        near = i + 1 + np.flatnonzero(
+            (group[rest] != group[i]) & (100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i]))
+            & ((side[rest] != side[i]) | (side[i] == 0)))
+        near = near[np.count_nonzero(sketch[near] == sketch[i], axis=1) >= (least - 0.05) * size]
+        above, below = (np.count_nonzero(x(sketch[i], sketch[near]), axis=1) for x in (np.greater, np.less))
+        near = near[likeliest_similarity(n[i], n[near], above, below, size) >= least]
+        if not len(near):
+            continue
+        own = elements[first[i] : first[i] + n[i]]
+        member[own] = True
+        # A look at all sets at once is cheaper than one at each of many.
+        common = np.add.reduceat(member[elements[first[near[0]] :]], first[near[0] :] - first[near[0]], dtype=np.int64)[near - near[0]]
+        member[own] = False
+        for j in near[100 * common >= percent * (n[i] + n[near] - common)].tolist():
+            if group[i] != group[j]:
+                group[group == group[j]] = group[i]
                 links.append((i, j))
     return links
 
@@ -200,6 +191,11 @@ def near_duplicates(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) -
     # Bands with the same nodes ask for the same comparisons; one of them is enough.
     company = checkpointed(company.where("first < last").groupBy("first", "last", "who").agg(F.min("band").alias("band")).select("band", "first"))
     met = banded.join(small_or_shuffled(company), "band").select("first", "node").distinct()
+    for _ in range(2):
+        # Companies whose first nodes meet have much the same members; they are taken as one.
+        met = checkpointed(met)
+        lower = met.groupBy(F.col("node").alias("first")).agg(F.min("first").alias("lower"))
+        met = met.join(lower, "first").select(F.col("lower").alias("first"), "node").distinct()
     met = checkpointed(met.join(nodes.select("node", "n"), "node"))
     sample = nodes.join(met.select("node").distinct(), "node", "left_semi").select(
         "node", "sketch", F.col("sample.doc_id").alias("doc_id"), F.col("sample.text_hash").alias("text_hash"))
