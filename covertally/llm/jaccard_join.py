@@ -44,6 +44,8 @@ from covertally.llm.tokens import Slice, mix, shingles, slices, words
 SIZE, PERCENT = 4, 85
 #: Sets in one block of the search, besides the queries.
 BLOCK = 256
+#: Shingles of the sets in one block of a wide file.
+SHINGLES = 500_000
 #: Sets in a file beyond which its pairs are compared in blocks and not listed.
 WIDE = 24
 #: Shared files are sent to all executors up to this many.
@@ -258,13 +260,19 @@ def _across(shared: DataFrame, percent: int) -> DataFrame:
 def _wide_blocks(shared: DataFrame) -> DataFrame:
     """Blocks that bring together all sets of different groups that share a file.
 
-    Files with the same first set have much the same members, so they are taken
-    as one. Its sets are dealt into blocks, and each block of sets outside the
-    largest group meets each block of all sets; pairs are never written out.
+    Files with the same first set have much the same members, and so have files
+    whose first sets are filed together; they are taken as one. The sets are dealt
+    into blocks of about SHINGLES shingles, so that most texts are sent only once
+    or twice, and each block of sets outside the largest group meets each block of
+    all sets; pairs are never written out.
     """
-    sets = shared.join(_largest(shared), "file").select("first", "node", "component").distinct()
-    groups = sets.groupBy("first", "component").count().groupBy("first").agg(
-        F.ceil(F.sum("count") / BLOCK).alias("blocks"), F.max(F.struct("count", "component"))["component"].alias("largest"))
+    sets = shared.join(_largest(shared), "file").select("first", "node", "n", "component").distinct()
+    for _ in range(2):
+        sets = checkpointed(sets)
+        lower = sets.groupBy(F.col("node").alias("first")).agg(F.min("first").alias("lower"))
+        sets = sets.join(lower, "first", "left").withColumn("first", F.coalesce("lower", "first")).drop("lower").distinct()
+    groups = sets.groupBy("first", "component").agg(F.count("*").alias("count"), F.sum("n").alias("n")).groupBy("first").agg(
+        F.ceil(F.sum("n") / SHINGLES).alias("blocks"), F.max(F.struct("count", "component"))["component"].alias("largest"))
     dealt = sets.join(groups, "first").withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
         "each", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     block = lambda part, against: F.struct(F.col("first").alias("of"), F.col(part).alias("part"), F.col(against).alias("against"))
