@@ -1,5 +1,5 @@
-"""Polygon layers as DataFrames: extents, ring cleaning and orientation,
-areas, the exact overlay of two layers, and the intersects join.
+"""Polygon layers as DataFrames: extents, ring cleaning and orientation, edges,
+and the pairs of polygons whose boxes meet.
 
 A layer is a DataFrame with a `bigint id` and `rings:
 array<array<struct<x:double,y:double>>>` plus attribute columns.  Per-ring
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covertally.functions.lattice import DEFAULT_LATTICE, Lattice
-from covertally.sources.catalog import checkpoint_dir
 
 # Side in metres of the square buckets used to pair edges and boxes.
 DEFAULT_BUCKET = 4000.0
@@ -194,16 +193,7 @@ def orient_layer(layer: DataFrame, band: float = DEFAULT_BUCKET) -> DataFrame:
     )
 
 
-def polygon_areas(layer: DataFrame, band: float = DEFAULT_BUCKET) -> DataFrame:
-    """(id, area_m2): area enclosed under the even-odd rule; holes subtract
-    and separate shells add, whatever the stored ring direction."""
-    rings = ring_table(layer.select("id", "rings"), band=band)
-    term = F.when(F.col("is_hole"), -F.abs("signed_area")).otherwise(F.abs("signed_area"))
-    per = rings.groupBy("id").agg(F.sum(term).alias("area_m2"))
-    return layer.select("id").join(per, "id", "left").select("id", F.coalesce("area_m2", F.lit(0.0)).alias("area_m2"))
-
-
-# ---------------------------------------------------------------- overlay
+# ---------------------------------------------------------------- boxes
 
 def _boxes(layer: DataFrame, id_name: str) -> DataFrame:
     pts = F.flatten("rings")
@@ -241,116 +231,3 @@ def box_pairs(a: DataFrame, b: DataFrame, size: float = DEFAULT_BUCKET) -> DataF
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
     return F.signum((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
-
-
-def touching_pairs(a: DataFrame, b: DataFrame, size: float = DEFAULT_BUCKET) -> DataFrame:
-    """(a_id, b_id) whose boundaries share at least one point: some edge of
-    `a` meets some edge of `b` (crossing, touching or overlapping)."""
-    def edges(layer, id_name, p):
-        rings = ring_rows(layer.select("id", "rings"))
-        e = edge_rows(rings, keep=["id"]).select(
-            F.col("id").alias(id_name),
-            *[F.col(c).alias(p + c) for c in ("x0", "y0", "x1", "y1")],
-        )
-        return _bucketed(e, F.least(p + "x0", p + "x1"), F.least(p + "y0", p + "y1"),
-                         F.greatest(p + "x0", p + "x1"), F.greatest(p + "y0", p + "y1"), size)
-
-    ea, eb = edges(a, "a_id", "a"), edges(b, "b_id", "b")
-    j = ea.join(eb, ["bx", "by"])
-    xl = F.greatest(F.least("ax0", "ax1"), F.least("bx0", "bx1"))
-    xr = F.least(F.greatest("ax0", "ax1"), F.greatest("bx0", "bx1"))
-    yb = F.greatest(F.least("ay0", "ay1"), F.least("by0", "by1"))
-    yt = F.least(F.greatest("ay0", "ay1"), F.greatest("by0", "by1"))
-    c = F.col
-    o1 = _orient(c("ax0"), c("ay0"), c("ax1"), c("ay1"), c("bx0"), c("by0"))
-    o2 = _orient(c("ax0"), c("ay0"), c("ax1"), c("ay1"), c("bx1"), c("by1"))
-    o3 = _orient(c("bx0"), c("by0"), c("bx1"), c("by1"), c("ax0"), c("ay0"))
-    o4 = _orient(c("bx0"), c("by0"), c("bx1"), c("by1"), c("ax1"), c("ay1"))
-    hit = j.where(
-        (xl <= xr) & (yb <= yt)
-        & (F.floor(xl / size) == c("bx")) & (F.floor(yb / size) == c("by"))
-        & (o1 * o2 <= 0) & (o3 * o4 <= 0)
-    )
-    return hit.select("a_id", "b_id").distinct()
-
-
-def _strip_edges(layer: DataFrame, pairs: DataFrame, id_name: str, strip: float) -> DataFrame:
-    """Non-vertical edges of oriented polygons attached to their candidate
-    pairs, cut to the pair's overlap in x and split into x strips.  Heights
-    are measured from the pair's local origin (xl, yb)."""
-    e = edge_rows(ring_rows(layer.select("id", "rings")), keep=["id"]).where(F.col("x0") != F.col("x1"))
-    e = e.withColumnRenamed("id", id_name)
-    j = e.join(pairs, id_name)
-    lo = F.greatest(F.least("x0", "x1"), F.col("xl"))
-    hi = F.least(F.greatest("x0", "x1"), F.col("xr"))
-    j = j.where(lo < hi).select(
-        "a_id", "b_id", "xl", "yb",
-        F.when(F.col("x1") < F.col("x0"), F.lit(1.0)).otherwise(F.lit(-1.0)).alias("sign"),
-        (F.col("x0") - F.col("xl")).alias("ex0"), (F.col("y0") - F.col("yb")).alias("ey0"),
-        (F.col("x1") - F.col("xl")).alias("ex1"), (F.col("y1") - F.col("yb")).alias("ey1"),
-        (lo - F.col("xl")).alias("lo"), (hi - F.col("xl")).alias("hi"),
-    )
-    j = j.withColumn("strip", F.explode(_bands(F.col("lo"), F.col("hi"), strip)))
-    slo = F.greatest("lo", F.col("strip") * strip)
-    shi = F.least("hi", (F.col("strip") + 1) * strip)
-    return j.select("*", slo.alias("slo"), shi.alias("shi")).where(F.col("slo") < F.col("shi"))
-
-
-def _height(ex0, ey0, ex1, ey1, x) -> Column:
-    return ey0 + (x - ex0) * (ey1 - ey0) / (ex1 - ex0)
-
-
-def pair_overlap_areas(a: DataFrame, b: DataFrame, pairs: DataFrame, strip: float = DEFAULT_BUCKET) -> DataFrame:
-    """(a_id, b_id, area): area of the intersection of each candidate pair
-    of oriented polygons.
-
-    Each polygon is the signed sum of the regions below its edges (+1 for
-    edges running west, -1 for edges running east).  The area of the
-    intersection is then the sum, over pairs of edges with overlapping x
-    ranges, of the product of their signs times the integral of the lower
-    of the two edges over the shared range.  Edge pairs meet through an
-    equi-join on (pair, x strip)."""
-    ea = _strip_edges(a, pairs.select("a_id", "b_id", "xl", "xr", "yb"), "a_id", strip)
-    eb = _strip_edges(b, pairs.select("a_id", "b_id", "xl", "xr", "yb"), "b_id", strip)
-    ea = ea.select("a_id", "b_id", "strip", *[F.col(c).alias("a_" + c) for c in ("sign", "ex0", "ey0", "ex1", "ey1", "slo", "shi")])
-    eb = eb.select("a_id", "b_id", "strip", *[F.col(c).alias("b_" + c) for c in ("sign", "ex0", "ey0", "ex1", "ey1", "slo", "shi")])
-    j = ea.join(eb, ["a_id", "b_id", "strip"])
-    x0 = F.greatest("a_slo", "b_slo")
-    x1 = F.least("a_shi", "b_shi")
-    j = j.where(x0 < x1)
-    fa0 = _height(F.col("a_ex0"), F.col("a_ey0"), F.col("a_ex1"), F.col("a_ey1"), x0)
-    fa1 = _height(F.col("a_ex0"), F.col("a_ey0"), F.col("a_ex1"), F.col("a_ey1"), x1)
-    fb0 = _height(F.col("b_ex0"), F.col("b_ey0"), F.col("b_ex1"), F.col("b_ey1"), x0)
-    fb1 = _height(F.col("b_ex0"), F.col("b_ey0"), F.col("b_ex1"), F.col("b_ey1"), x1)
-    j = j.select("a_id", "b_id", "a_sign", "b_sign", (x1 - x0).alias("w"),
-                 fa0.alias("fa0"), fa1.alias("fa1"), fb0.alias("fb0"), fb1.alias("fb1"))
-    d0 = F.col("fa0") - F.col("fb0")
-    d1 = F.col("fa1") - F.col("fb1")
-    gap = F.when(d0 * d1 >= 0, F.abs(d0 + d1) / 4).otherwise((d0 * d0 + d1 * d1) / (4 * F.abs(d0 - d1)))
-    mean = (F.col("fa0") + F.col("fa1") + F.col("fb0") + F.col("fb1")) / 4
-    term = F.col("a_sign") * F.col("b_sign") * F.col("w") * (mean - gap)
-    return j.groupBy("a_id", "b_id").agg(F.sum(term).alias("area"))
-
-
-def overlay_pairs(a: DataFrame, b: DataFrame, size: float = DEFAULT_BUCKET) -> DataFrame:
-    """(a_id, b_id, area) for every pair of polygons of `a` and `b` sharing
-    at least one point; pairs that only touch have area 0.
-
-    Rings are oriented first.  A pair shares a point when its boundaries
-    meet or when its interiors overlap (positive area); with no boundary
-    contact, overlap means one polygon holds the other."""
-    checkpoint_dir(a.sparkSession)
-    oa, ob = orient_layer(a.select("id", "rings"), size), orient_layer(b.select("id", "rings"), size)
-    # Cut the lineage: the oriented layers feed three joins below.
-    oa, ob = oa.checkpoint(), ob.checkpoint()
-    pairs = box_pairs(oa, ob, size)
-    areas = pair_overlap_areas(oa, ob, pairs, size)
-    touch = touching_pairs(oa, ob, size).withColumn("touch", F.lit(True))
-    full = pairs.select("a_id", "b_id").join(areas, ["a_id", "b_id"], "left").join(touch, ["a_id", "b_id"], "left")
-    # Rounding leaves a residue of order 1e-6 m2 for pairs that only touch.
-    tol = F.lit(1e-6)
-    positive = F.coalesce(F.col("area"), F.lit(0.0)) > tol
-    keep = positive | F.coalesce(F.col("touch"), F.lit(False))
-    return full.where(keep).select(
-        "a_id", "b_id", F.when(positive, F.col("area")).otherwise(F.lit(0.0)).alias("area")
-    )

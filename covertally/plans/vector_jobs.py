@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertally.functions.albers import CALIFORNIA_ALBERS, CONUS_ALBERS, reproject_rings_sql
-from covertally.functions.columns import county_number, whole_acres, zone_label
+from covertally.functions.columns import county_number, whole_acres, zone_id, zone_label
 from covertally.functions.lattice import DEFAULT_LATTICE
+from covertally.operators import overlay as O
 from covertally.operators import vector as V
 from covertally.sources.catalog import publish, storage_root
 from covertally.sources.tables import Tables
@@ -53,7 +54,7 @@ def read_polygons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def whole_acres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area of each county polygon in square metres and whole acres."""
-    areas = V.polygon_areas(Tables(spark, tables_dir).county_shapes)
+    areas = O.polygon_areas(Tables(spark, tables_dir).county_shapes)
     return areas.select("id", "area_m2", whole_acres("area_m2").alias("acres"))
 
 
@@ -67,7 +68,7 @@ def reproject_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def county_unit_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(county_id, unit_id, area) of county and unit polygons sharing a point."""
     t = Tables(spark, tables_dir)
-    pairs = V.overlay_pairs(t.county_shapes, t.unit_shapes)
+    pairs = O.overlay_pairs(t.county_shapes, t.unit_shapes)
     return pairs.select(F.col("a_id").alias("county_id"), F.col("b_id").alias("unit_id"), "area")
 
 
@@ -118,6 +119,34 @@ def zone_directory_job(spark: SparkSession, tables_dir: str, state: str = DEFAUL
     return zone_directory(stored, state)
 
 
+def cell_zone_overlay(cells: DataFrame, units: DataFrame, counties: DataFrame) -> DataFrame:
+    """(cell, unit, county, zone, area_m2): exact area of each grid cell inside each unit and county.
+
+    Polygons with the same labels are summed; groups of less than half an acre and units without a code are left out.
+    """
+    areas = O.triple_areas(cells, units.where("unit is not null"), counties)
+    for layer, key, label in ((cells, "a_id", "cell"), (units, "b_id", "unit"), (counties, "c_id", "county")):
+        areas = areas.join(layer.select(F.col("id").alias(key), label), key)
+    areas = areas.groupBy("cell", "unit", "county").agg(F.sum("area").alias("area_m2")).where(whole_acres("area_m2") > 0)
+    return areas.select("cell", "unit", "county", zone_id("unit", "county").alias("zone"), "area_m2")
+
+
+def cell_zone_overlay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The polygon counterpart of the pixel-counted zone-cell areas."""
+    t = Tables(spark, tables_dir)
+    return cell_zone_overlay(t.cell_shapes, t.unit_shapes, t.county_shapes)
+
+
+def zone_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone id and label of every unit and county polygon that share at least one point."""
+    t = Tables(spark, tables_dir)
+    units = t.unit_shapes.select(F.col("id").alias("unit_id"), "unit")
+    counties = t.county_shapes.select(F.col("id").alias("county_id"), "county", "county_name")
+    met = intersects_join_job(spark, tables_dir).join(units, "unit_id").join(counties, "county_id")
+    return met.select("unit_id", "county_id", "unit", "county", "county_name",
+                      zone_id("unit", "county").alias("zone"), zone_label("unit", "county_name").alias("label"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements that state what the extent jobs return.
 

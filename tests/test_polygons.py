@@ -7,6 +7,7 @@ from covertally.functions.albers import CALIFORNIA_ALBERS, CONUS_ALBERS, reproje
 from covertally.functions.columns import whole_acres
 from covertally.functions.lattice import Lattice
 from covertally.operators import raster as R
+from covertally.operators import overlay as O
 from covertally.operators import vector as V
 from covertally.operators.audits import ring_problems
 from tests import fixtures as X
@@ -17,7 +18,7 @@ PIXELS = {"square": 15, "ell": 7, "triangle": 15, "strip": 2}
 
 
 def test_polygon_areas(spark):
-    got = {r.id: r.area_m2 for r in V.polygon_areas(X.shapes(spark, AREAS)).collect()}
+    got = {r.id: r.area_m2 for r in O.polygon_areas(X.shapes(spark, AREAS)).collect()}
     for name, area in AREAS.items():
         assert got[X.SHAPE_IDS[name]] == pytest.approx(area)
 
@@ -41,7 +42,7 @@ def test_rasterize_highest_id_wins(spark):
 def test_overlay_areas_and_touching_pairs(spark, size):
     names = ["square", "ell", "triangle", "strip"]
     a, b = X.shapes(spark, names), X.shapes(spark, names)
-    pairs = V.overlay_pairs(a, b, size).select("a_id", "b_id", "area", whole_acres("area").alias("acres"))
+    pairs = O.overlay_pairs(a, b, size).select("a_id", "b_id", "area", whole_acres("area").alias("acres"))
     got = {(r.a_id, r.b_id): (r.area, r.acres) for r in pairs.collect()}
     i = X.SHAPE_IDS
     expect = {("square", "ell"): (3600, 1), ("square", "triangle"): (11700, 3), ("ell", "triangle"): (5400, 1),
@@ -57,7 +58,7 @@ def test_overlay_areas_and_touching_pairs(spark, size):
 def test_disjoint_shapes_do_not_pair(spark):
     far = spark.createDataFrame([(9, "far", [X.ring((1000, 1000), (1030, 1000), (1030, 1030))])],
                                 "id bigint, cell string, rings array<array<struct<x:double,y:double>>>")
-    assert V.overlay_pairs(X.shapes(spark, ["square"]), far).count() == 0
+    assert O.overlay_pairs(X.shapes(spark, ["square"]), far).count() == 0
 
 
 def test_snap_extent_moves_outward(spark):
@@ -87,7 +88,7 @@ def test_orientation_and_ring_audit(spark):
                                            "id bigint, rings array<array<struct<x:double,y:double>>>")
     fixed = V.orient_layer(reversed_shell).collect()[0].rings[0]
     assert [(p.x, p.y) for p in fixed] == [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)]
-    assert V.polygon_areas(oriented).collect()[0].area_m2 == pytest.approx(13500.0)
+    assert O.polygon_areas(oriented).collect()[0].area_m2 == pytest.approx(13500.0)
 
 
 def test_reprojection_round_trip(spark):
@@ -114,7 +115,7 @@ def test_conus_albers_origin_is_at_its_reference_point(spark):
 
 def test_overlay_and_raster_plans_have_no_cartesian_or_nested_loop_join(spark):
     names = ["square", "ell", "triangle", "strip"]
-    overlay = V.overlay_pairs(X.shapes(spark, names), X.shapes(spark, names))
+    overlay = O.overlay_pairs(X.shapes(spark, names), X.shapes(spark, names))
     plans = [overlay._jdf.queryExecution().executedPlan().toString()]
     spans = R.rasterize_layers({"cell": (X.shapes(spark, names), F.col("cell"))}, GRID15)
     plans.append(R.label_intervals(spans, ["cell"])._jdf.queryExecution().executedPlan().toString())

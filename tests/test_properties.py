@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from covertally.functions.columns import fraction
+from covertally.operators import overlay as O
 from covertally.operators import vector as V
 
 SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -39,7 +40,7 @@ rects = st.tuples(st.integers(-50, 50), st.integers(-50, 50), st.integers(1, 40)
 def test_overlay_of_rectangles_is_symmetric_and_matches_closed_form(spark, boxes):
     rows = [(i, _rect(x, y, x + w, y + h)) for i, (x, y, w, h) in enumerate(boxes)]
     layer = spark.createDataFrame(rows, "id bigint, rings array<array<struct<x:double,y:double>>>")
-    got = {(r.a_id, r.b_id): r.area for r in V.overlay_pairs(layer, layer, 16.0).collect()}
+    got = {(r.a_id, r.b_id): r.area for r in O.overlay_pairs(layer, layer, 16.0).collect()}
     for i, (x, y, w, h) in enumerate(boxes):
         for j, (u, v, s, t) in enumerate(boxes):
             dx = min(x + w, u + s) - max(x, u)
