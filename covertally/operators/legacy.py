@@ -185,3 +185,27 @@ def stack_sources(legacy: DataFrame, derived: DataFrame) -> DataFrame:
     der = derived.select(F.lit("derived").alias("source"), "zone", "cell",
                          *[F.col(c).cast("double").alias(c) for c in AREA_COLUMNS])
     return leg.unionByName(der).select("source", *cols).distinct()
+
+
+def area_audit(rows: DataFrame, slack: float = 900.0) -> DataFrame:
+    """(file, zone, cell, problem, rows): what speaks against legacy rows as a yardstick.
+
+    A row is 'repeated' if another one, in any file, has its zone and cell; in the
+    'wrong file' if that is not named for its zone; has a 'missing value', a 'flag
+    mismatch' if a flag denies its area, or 'uses exceed total' by more than `slack`
+    square metres (one pixel)."""
+    again = rows.groupBy("zone", "cell").count().where("count > 1").select("zone", "cell", F.lit(True).alias("again"))
+    total, *areas = map(F.col, AREA_COLUMNS)
+    mismatch = F.lit(False)
+    for area, flag in zip(areas, FLAG_COLUMNS, strict=True):
+        mismatch = mismatch | F.coalesce(F.col(flag) != (area != 0), F.lit(False))
+    missing = F.lit(False)
+    for c in (*AREA_COLUMNS, *FLAG_COLUMNS):
+        missing = missing | F.col(c).isNull()
+    uses = sum((F.coalesce(a, F.lit(0.0)) for a in areas), F.lit(0.0))
+    problems = {
+        "repeated": F.col("again"), "wrong file": F.substring_index("file", "/", -1) != F.concat(F.lit("zone_"), "zone", F.lit(".csv")),
+        "missing value": missing, "flag mismatch": mismatch, "uses exceed total": uses > total + slack}
+    named = F.array_compact(F.array(*[F.when(holds, name) for name, holds in problems.items()]))
+    found = rows.join(again, ["zone", "cell"], "left").select("file", "zone", "cell", F.explode(named).alias("problem"))
+    return found.groupBy("file", "zone", "cell", "problem").agg(F.count(F.lit(1)).alias("rows"))

@@ -22,9 +22,14 @@ is a small fraction of the raster.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covertally.functions.albers import Albers, reproject_point_sql
 from covertally.functions.lattice import DEFAULT_LATTICE, Lattice
 from covertally.operators import vector as V
 from covertally.operators.common import bounded_broadcast
@@ -323,6 +328,76 @@ def count_slices(slices: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- projection
+
+#: Side, in pixels, of the new tiles, in which positions are interpolated.
+BLOCK = 64
+
+
+def _weights() -> np.ndarray:
+    """(pixel, node): quadratic weights of a block's first, middle and last pixel centre."""
+    at, half = np.arange(BLOCK, dtype=np.float64), (BLOCK - 1) / 2
+    return np.stack([(at - half) * (at - 2 * half) / 2, at * (2 * half - at), at * (at - half) / 2], axis=1) / half**2
+
+
+def _sample(src: Lattice):
+    """Values of a tile in a block of new pixels, given where nine of their centres lie; 0 outside the tile."""
+    weights = _weights()
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, whole.num_rows, BLOCK):
+                batch = whole.slice(first, BLOCK)
+                tile_row, tile_col, width = (batch.column(c).to_numpy()[:, None, None].astype(np.int64) for c in ("tile_row", "tile_col", "width"))
+                values, back = batch.column("values"), batch.column("back").flatten()
+                begin, size = values.offsets.to_numpy()[:-1, None, None] - values.offsets[0].as_py(), np.diff(values.offsets.to_numpy())[:, None, None]
+                x, y = (np.einsum("ui,nij,vj->nvu", weights, np.asarray(back.field(k)).reshape(-1, 3, 3), weights) for k in range(2))
+                column = np.floor((x - src.x0) / src.res).astype(np.int64) - tile_col * width
+                row = np.floor((y - src.y0) / src.res).astype(np.int64) - tile_row * width
+                held = (column >= 0) & (column < width) & (row >= 0) & (row * width < size)
+                out = np.zeros(held.shape, dtype=np.int32)
+                out[held] = np.asarray(values.flatten())[(begin + row * width + column)[held]]
+                some = np.flatnonzero(out.any(axis=(1, 2)))
+                ends = pa.array(np.arange(len(some) + 1, dtype=np.int32) * BLOCK * BLOCK)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(c).take(pa.array(some)) for c in ("by", "bx")]
+                    + [pa.ListArray.from_arrays(ends, pa.array(out[some].reshape(-1)))], ["tile_row", "tile_col", "values"])
+
+    return sample
+
+
+def reproject_tiles(tiles: DataFrame, src: Lattice, src_system: Albers, dst: Lattice, dst_system: Albers) -> DataFrame:
+    """Square tiles (tile_row, tile_col, width, values) of a raster moved into another coordinate system.
+
+    Each new pixel takes the value of the old one that holds its centre, and 0
+    without one. An old tile finds the new tiles near it, whose pixel centres are
+    projected back: exactly at nine points of each, and interpolated in between,
+    which is off by less than a millimetre. Only the parts of a new tile that come
+    from different old ones are shuffled, to be laid over each other."""
+    w, res = F.col("width"), F.lit(src.res)
+    west, south = F.lit(src.x0) + F.col("tile_col") * w * res, F.lit(src.y0) + F.col("tile_row") * w * res
+    t = clean_tiles(tiles).select("*", west.alias("west"), south.alias("south"), (F.size("values") / w).alias("height"))
+    # The box of the moved tile, from its corners and the middles of its sides, which bend a little.
+    around = [F.struct((F.col("west") + i * w * res).alias("x"), (F.col("south") + j * F.col("height") * res).alias("y"))
+              for i in (0.0, 0.5, 1.0) for j in (0.0, 0.5, 1.0)]
+    t = t.select("*", F.array(*around).alias("around"))
+    t = t.select("*", F.expr(f"transform(around, p -> {reproject_point_sql(src_system, dst_system, 'p')})").alias("moved"))
+    bend = 1 + F.greatest(w, "height") * F.greatest(w, "height") * 1e-6
+    for name, axis, origin in (("by", "y", dst.y0), ("bx", "x", dst.x0)):
+        low, high = ((end(F.col("moved")[axis]) - origin) / dst.res for end in (F.array_min, F.array_max))
+        t = t.withColumn(name, F.explode(F.sequence(F.floor((low - bend) / BLOCK).cast("int"), F.floor((high + bend) / BLOCK).cast("int"))))
+    offsets = (0.5, BLOCK / 2, BLOCK - 0.5)
+    nodes = [F.struct((F.lit(dst.x0) + (F.col("bx") * BLOCK + i) * dst.res).alias("x"), (F.lit(dst.y0) + (F.col("by") * BLOCK + j) * dst.res).alias("y"))
+             for i in offsets for j in offsets]
+    t = t.select("tile_row", "tile_col", "width", "values", "by", "bx", F.array(*nodes).alias("nodes"))
+    back = F.expr(f"transform(nodes, p -> {reproject_point_sql(dst_system, src_system, 'p')})").alias("back")
+    parts = t.select("tile_row", "tile_col", "width", "values", "by", "bx", back).mapInArrow(
+        _sample(src), "tile_row int, tile_col int, values array<int>")
+    parts = parts.groupBy("tile_row", "tile_col").agg(F.collect_list("values").alias("parts"))
+    laid = F.reduce(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.greatest(x, y)))
+    return parts.select("tile_row", "tile_col", F.lit(BLOCK).alias("width"), laid.alias("values"))
+
+
 # ---------------------------------------------------------------- alignment
 
 def resample_nearest(pixels: DataFrame, src: Lattice, dst: Lattice,

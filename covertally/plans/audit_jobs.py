@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covertally.operators import audits as A
-from covertally.operators.legacy import legacy_area_load
+from covertally.operators.legacy import area_audit, legacy_area_load, legacy_rows
 from covertally.sources.catalog import publish, storage_root
 from covertally.sources.tables import Tables
 
@@ -25,6 +25,11 @@ def histogram_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.quarantine_summary(flagged)
 
 
+def legacy_area_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What speaks against using the legacy areas as a yardstick, per file, zone and cell."""
+    return area_audit(legacy_rows(Tables(spark, tables_dir).legacy_lines))
+
+
 def key_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null or repeated lookup keys and ids wider than their declared widths."""
     t = Tables(spark, tables_dir)

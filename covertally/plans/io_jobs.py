@@ -13,6 +13,7 @@ from covertally.plans.histogram_jobs import ZONE_CELL_COLUMNS, zone_cell_areas
 from covertally.sources.attributes import attribute_legend
 from covertally.sources.catalog import checkpoint_dir, publish, storage_root
 from covertally.sources.exports import read_per_zone, read_report_as_text, write_per_zone, write_report
+from covertally.sources.features import feature_layers
 from covertally.sources.tables import Tables
 
 
@@ -21,6 +22,11 @@ def attribute_legend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribute_legend(Tables(spark, tables_dir).raster_attrs)
 
 
+def feature_layer_load(spark: SparkSession, path: str) -> DataFrame:
+    """Polygon layers from GeoJSON files with one feature per line, stored as the table `feature_layers`."""
+    return publish(feature_layers(spark.read.text(path)), storage_root(spark), "feature_layers")
+
+
 def publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the zone-cell areas as the named table `zone_cell_areas_published`,
     replacing any earlier version atomically, and read it back."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from covertally.operators import legacy as L
 from covertally.plans.histogram_jobs import zone_cell_areas
 from covertally.sources.catalog import checkpoint_dir, publish, storage_root
+from covertally.sources.csv_forms import read_zone_files
 from covertally.sources.tables import Tables
 
 
@@ -18,7 +19,16 @@ def legacy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def legacy_area_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed legacy table, stored with its quarantine of unparsable lines."""
-    lines = Tables(spark, tables_dir).legacy_lines
+    return store_legacy(spark, Tables(spark, tables_dir).legacy_lines)
+
+
+def legacy_folder_load(spark: SparkSession, path: str) -> DataFrame:
+    """Typed legacy table straight from all CSV files that match a path pattern, stored with its quarantine."""
+    return store_legacy(spark, read_zone_files(spark, path))
+
+
+def store_legacy(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Parse numbered lines, store those that fail with the reason, and store and return the typed table."""
     root = storage_root(spark)
     # Parse once; both outputs read the checkpointed lines.
     checkpoint_dir(spark)

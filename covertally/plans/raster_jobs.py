@@ -3,18 +3,27 @@ histogram and zone-cell areas.  Each takes (spark, tables_dir)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from covertally.functions.columns import acres_or_null
+from covertally.functions.albers import CALIFORNIA_ALBERS, CONUS_ALBERS
+from covertally.functions.columns import acres_or_null, fraction
 from covertally.functions.lattice import DEFAULT_LATTICE, Lattice
 from covertally.operators import histogram as H
 from covertally.operators import raster as R
 from covertally.operators.common import bounded_broadcast
+from covertally.plans.histogram_jobs import zone_cell_areas
 from covertally.plans.vector_jobs import overlay_area, zone_directory
+from covertally.sources.attributes import attribute_legend
 from covertally.sources.catalog import checkpoint_dir, publish, storage_root
+from covertally.sources.exports import write_report
 from covertally.sources.tables import Tables
 
+#: The lattice of rasters in the state's own coordinate system.
+STATE_LATTICE = Lattice(15.0, 15.0, 30.0)
+
 def _layers(t: Tables) -> dict[str, tuple[DataFrame, Column]]:
     """Polygons and label of each layer; a unit polygon without a code is labelled ''."""
     return {
@@ -160,6 +169,81 @@ def apply_mask_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.slice_pixels(slices).select("row", "col", "value")
 
 
+def reproject_raster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raster in the state's coordinate system, stored as tiles and read back as pixels."""
+    tiles = Tables(spark, tables_dir).raster_tiles
+    moved = R.reproject_tiles(tiles, DEFAULT_LATTICE, CONUS_ALBERS, STATE_LATTICE, CALIFORNIA_ALBERS)
+    stored = publish(moved, storage_root(spark), "state_raster_tiles")
+    return R.raster_pixels(stored).where("value is not null")
+
+
+def crop_fraction_report(t: Tables, doc: str) -> DataFrame:
+    """Pixels and share of each value of a crop map in each piece, for the values and labels of one attribute document.
+
+    Fails if the document is absent or lists a value twice. Writes the rows as a long
+    CSV, and as a wide one with a column for each value."""
+    root, piece = storage_root(t.spark), ["cell", "unit", "county"]
+    chosen = t.raster_attrs.where(F.col("doc") == doc)
+    if chosen.isEmpty():
+        raise ValueError(f"no attribute document named {doc}")
+    legend = attribute_legend(chosen).select("value", "label")
+    values = [row["value"] for row in legend.orderBy("value").collect()]  # the columns of the wide report
+    if len(values) > len(set(values)):
+        raise ValueError(f"{doc} lists a value twice")
+    counts = zonal_histogram(t).groupBy(*piece, "code").agg(F.sum("n").cast("long").alias("n"))
+    counts = counts.withColumn("total", F.sum("n").over(Window.partitionBy(*piece)))
+    rows = counts.join(F.broadcast(legend), F.col("code") == F.col("value")).select(
+        *piece, "value", "label", "n", fraction("n", "total").alias("fraction"))
+    rows = publish(rows, root, "crop_fractions")
+    write_report(rows, root, "crop_fractions_long", rows.columns, order=[*piece, "value"])
+    wide = rows.groupBy(*piece).pivot("value", values).agg(F.max("fraction"))
+    write_report(wide, root, "crop_fractions_wide", wide.columns, order=piece)
+    return rows
+
+
+def crop_fraction_report_job(spark: SparkSession, tables_dir: str, doc: str = "crops_2013_30m.img.aux.xml") -> DataFrame:
+    """The fraction report for the raster read as a crop map."""
+    return crop_fraction_report(Tables(spark, tables_dir), doc)
+
+
+LAND_USES = {"Ag": "ag_m2", "NV": "nv_m2", "Urban": "urban_m2", "Water": "water_m2", "Wetlands": "wetlands_m2"}
+
+
+def zone_cover_change(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per zone and land use, area and share in two tables of zone-cell areas, and the change in share.
+
+    The maps may cover different ground, so only shares are compared; what a map lacks is null."""
+    def shares(areas: DataFrame, name: str) -> DataFrame:
+        sums = areas.where("zone is not null").groupBy("zone").agg(
+            F.sum("total_m2").alias("total"), *[F.sum(c).cast("long").alias(c) for c in LAND_USES.values()])
+        uses = F.array(*[F.struct(F.lit(use).alias("land_use"), F.col(c).alias("m2")) for use, c in LAND_USES.items()])
+        return sums.select("zone", "total", F.inline(uses)).select(
+            "zone", "land_use", F.col("m2").alias(f"{name}_m2"), fraction("m2", "total").alias(f"{name}_share"))
+
+    both = shares(old, "old").join(shares(new, "new"), ["zone", "land_use"], "full")
+    return both.select("zone", "land_use", "old_m2", "new_m2", "old_share", "new_share",
+                       (F.col("new_share") - F.col("old_share")).cast("decimal(7,2)").alias("change"))
+
+
+def zone_cover_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the older histogram to the current raster."""
+    return zone_cover_change(zone_cell_areas(spark, tables_dir), raster_zone_areas(Tables(spark, tables_dir)))
+
+
+def zone_raster_vector_gap(check: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Raster-counted minus overlay acres of each zone, and whether they agree within a share of the latter."""
+    raster, vector = (F.coalesce(F.col(c).cast("decimal(12,1)"), F.lit(0).cast("decimal(12,1)")) for c in ("raster_acres", "vector_acres"))
+    share = F.lit(Decimal(str(tolerance)))
+    return check.select("zone", "raster_acres", "vector_acres", (raster - vector).cast("decimal(13,1)").alias("gap_acres"),
+                        (F.abs(raster - vector) <= share * vector).alias("within_tolerance"))
+
+
+def zone_raster_vector_gap_job(spark: SparkSession, tables_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """The standing consistency report, stored as a table."""
+    gaps = zone_raster_vector_gap(vector_raster_zone_check_job(spark, tables_dir), tolerance)
+    return publish(gaps, storage_root(spark), "zone_raster_vector_gap")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements that state what the raster jobs return.  The polygon
 # tests are brute force: every pixel centre of a polygon's box is tested
