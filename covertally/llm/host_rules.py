@@ -34,22 +34,16 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _repeated_places(runs: Column, bits: int) -> Column:
-    """Places of hashes that occur at least twice, in order.
-
-    A hash and, in its low bits, its place make one number. Sorted, equal
-    hashes are neighbours, so no two others need comparing.
-    """
-    packed = F.sort_array(F.transform(runs, lambda h, i: h.bitwiseAND(F.lit(-1 << bits)).bitwiseOR(i)))
-    same = lambda r, x, i: F.shiftrightunsigned(F.get(r, i).bitwiseXOR(x), bits) == 0
-    return _once(packed, lambda r: F.sort_array(F.transform(
-        F.filter(r, lambda x, i: same(r, x, i - 1) | same(r, x, i + 1)),
-        lambda x: x.bitwiseAND(F.lit((1 << bits) - 1)))))
+def _repeated_places(runs: Column) -> Column:
+    """Places of hashes that occur at least twice, in order. Sorted, equal hashes are neighbours."""
+    pairs = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+    same = lambda r, x, i: F.coalesce(F.get(r, i)["hash"] == x["hash"], F.lit(False))
+    return _once(pairs, lambda r: F.sort_array(F.transform(
+        F.filter(r, lambda x, i: same(r, x, i - 1) | same(r, x, i + 1)), lambda x: x["place"])))
 
 
 def _covered(runs: Column) -> Column:
-    places = F.when(F.size(runs) <= 1 << 14, _repeated_places(runs, 14)).otherwise(_repeated_places(runs, 26))
-    return _once(places, lambda p: F.aggregate(
+    return _once(_repeated_places(runs), lambda p: F.aggregate(
         F.transform(p, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(p, i + 1) - x, F.lit(3)))),
         F.lit(0).cast("long"), lambda a, b: a + b))
 

@@ -13,17 +13,22 @@ sorted again.
 
 Only text that can match is sorted. Every string of `LENGTH` bytes has an anchor,
 the `ANCHOR` bytes in it with the smallest hash, so equal strings have equal
-anchors. The strings with the same anchor form a segment of text. Segments whose
-surroundings of the anchor occur in a single document are dropped, equal segments
-are one, and segments with the same surroundings are sorted together.
+anchors. The strings with the same anchor form a segment of text, known by a hash
+of the anchor's surroundings (its context) and one of the whole segment. Contexts
+that occur once are dropped. Where all segments of a context are equal, the
+earliest document is known without their text. Only segments that differ within
+their context are cut out of the texts and sorted. A context with very many
+different segments is sorted in blocks, and the earliest documents of each string
+are then merged.
 
 Null texts are empty. Rows with the same id count as one document: they take
-nothing from each other, and their segments are judged alike.
+nothing from each other, and each loses what earlier documents have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
@@ -35,15 +40,22 @@ from covertally.llm.spark_io import checkpointed, small_or_shuffled, stored
 from covertally.llm.tokens import Slice, mix, running_hash, slices
 
 LENGTH = 50
-ANCHOR = 20
-#: Hashes of shared text are sent to all executors up to this many.
+ANCHOR = 12
+#: Contexts are sent to all executors up to this many.
 BROADCAST_CONTEXTS = 6_000_000
 #: The repeats of so many documents are sent to all executors, so that texts need not move.
 BROADCAST_DOCUMENTS = 200_000
-#: Segments sorted by one task at a time, on average.
-BLOCK = 20_000
+#: Segments given to one task at a time, on average.
+BLOCK = 5_000
+#: A context with more different segments than this is sorted in blocks.
+VARIANTS = 1_000
+#: Bytes of text whose contexts are compared by one task at a time.
+BUCKET_BYTES = 1 << 27
 
-_PLACE_BITS = np.uint64(26)
+_PLACE_BITS = np.uint64(31)
+_CONTEXT_BITS = 48
+#: Context hashes held by a task before it passes them on.
+_HELD = 1 << 22
 
 
 def suffix_order(texts: list[bytes]) -> list[tuple[int, int]]:
@@ -156,118 +168,185 @@ def _halves(part: Slice, length: int, anchor: int) -> Iterator[tuple[np.ndarray,
         a, b, p = a[at], b[at], place[at]
         start, end = (p, p + length - half) if side == 0 else (p - half - 1, p + anchor)
         context = mix((sums[end] - sums[start]) * inverse[start] + np.uint64(side))
-        yield a, b, context.view(np.int64), mix((sums[b + length] - sums[a]) * inverse[a]).view(np.int64)
+        yield a, b, (context >> np.uint64(64 - _CONTEXT_BITS)).view(np.int64), mix((sums[b + length] - sums[a]) * inverse[a]).view(np.int64)
 
 
-def _contexts(length: int, anchor: int):
+def _bucket_width(buckets: int) -> int:
+    return -(-(1 << _CONTEXT_BITS) // buckets)
+
+
+def _contexts(length: int, anchor: int, buckets: int):
+    """Context hashes in buckets by value, five bytes each: with 256 buckets or more, the rest is bucket and order."""
+    width = _bucket_width(buckets)
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.sort(np.concatenate(held))
+        keep = np.ones(len(values), dtype=bool)
+        keep[2:] = values[2:] != values[:-2]  # two of a kind tell that it is repeated
+        values = values[keep]
+        bucket = values // width
+        rest = (values - bucket * width).view(np.uint8).reshape(-1, 8)[:, :5]
+        cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(values)]
+        bodies = [rest[a:b].T.tobytes() for a, b in pairwise(cuts)]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), pa.array(bodies, pa.binary())], ["bucket", "hashes"])
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
             for part in slices(batch.column("text")):
-                for first, _, context, _ in _halves(part, length, anchor):
-                    owner = ids[part.first + np.searchsorted(part.offsets, first, side="right") - 1]
-                    yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(owner)], ["context", "doc_id"])
+                for _, _, context, _ in _halves(part, length, anchor):
+                    held.append(context)
+                    size += len(context)
+                if size > _HELD:
+                    yield packed(held)
+                    held, size = [], 0
+        if size:
+            yield packed(held)
 
     return rows
 
 
+def _repeated(buckets: int):
+    def repeated(block: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(x, dtype=np.uint8).reshape(5, -1).T for x in block.column("hashes").to_pylist()]
+        values = np.zeros((sum(map(len, parts)), 8), dtype=np.uint8)
+        np.concatenate(parts, out=values[:, :5])
+        values = np.sort(values.view(np.int64).ravel())
+        values = np.unique(values[1:][values[1:] == values[:-1]]) + block.column("bucket")[0].as_py() * _bucket_width(buckets)
+        return pa.table({"context": values})
+
+    return repeated
+
+
+def shared_contexts(texts: DataFrame, length: int, anchor: int) -> DataFrame:
+    """Contexts that occur at least twice."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(256, size // BUCKET_BYTES)
+    hashes = texts.select("text").mapInArrow(_contexts(length, anchor, buckets), "bucket long, hashes binary")
+    return hashes.groupBy("bucket").applyInArrow(_repeated(buckets), "context long")
+
+
 def _segments(length: int, anchor: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
             for part in slices(batch.column("text")):
                 for first, last, context, whole in _halves(part, length, anchor):
-                    size = last - first + length
-                    ends = np.concatenate(([0], np.cumsum(size)))
-                    take = np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)
-                    bodies = pa.Array.from_buffers(pa.binary(), len(first), [
-                        None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(part.data[take])])
                     row = np.searchsorted(part.offsets, first, side="right") - 1
-                    columns = (context, whole, ids[part.first + row], first - part.offsets[row])
+                    columns = (context, whole, ids[part.first + row], keys[part.first + row],
+                               (first - part.offsets[row]).astype(np.int32), (last - first + 1).astype(np.int32))
                     yield pa.RecordBatch.from_arrays(
-                        [*map(pa.array, columns), bodies], ["context", "whole", "doc_id", "start", "segment"])
+                        list(map(pa.array, columns)), ["context", "whole", "doc_id", "text_key", "start", "n"])
 
     return rows
 
 
 def _judge(length: int):
-    """Earliest documents of the strings in each segment, as runs: a document, and where its run ends."""
+    """Earliest documents of the strings in each segment, as runs of strings with the same one.
+
+    In contexts that are dealt to several blocks, each string is a run of its own and has a hash.
+    """
 
     def judge(block: pa.Table) -> pa.Table:
         block = block.sort_by([("context", "ascending")])
-        context, last = block.column("context").to_numpy(), block.column("last_doc").to_numpy()
+        context, whole = block.column("context").to_numpy(), block.column("whole").to_numpy()
         documents, segments = block.column("first_doc").to_pylist(), block.column("segment").to_pylist()
+        dealt = block.column("dealt").to_pylist()
         cuts = [0, *(np.flatnonzero(np.diff(context)) + 1).tolist(), len(context)]
-        runs, keep = [], []
+        out: list[tuple[int, int, int, int, int, int | None]] = []
         for a, b in pairwise(cuts):
-            if b - a == 1 and documents[a] == last[a]:
-                continue
             for row, first in enumerate(earliest(segments[a:b], documents[a:b], length), a):
-                if (first < last[row]).any():
-                    end = np.append(np.flatnonzero(np.diff(first)) + 1, len(first))
-                    runs.append(np.stack([first[end - 1], end], axis=1).tobytes())
-                    keep.append(row)
-        block = block.select(["context", "whole"]).take(pa.array(keep, pa.int64()))
-        return block.append_column("runs", pa.array(runs, pa.binary()))
+                ends = np.arange(1, len(first) + 1) if dealt[row] else np.append(np.flatnonzero(np.diff(first)) + 1, len(first))
+                begin = 0
+                for end in ends.tolist():
+                    text = segments[row][begin : begin + length]
+                    string = int.from_bytes(blake2b(text, digest_size=8).digest(), signed=True) if dealt[row] else None
+                    out.append((context[row], whole[row], begin, end, int(first[begin]), string))
+                    begin = end
+        columns = zip(*out, strict=True) if out else [[]] * 6
+        return pa.table([pa.array(c, t) for c, t in zip(columns, _JUDGED.types, strict=True)], schema=_JUDGED)
 
     return judge
 
 
-def _repeated_starts(doc_id: pa.Array, start: pa.Array, runs: pa.Array) -> pa.Array:
-    """Starts of strings that an earlier document has, for each segment, as runs (from, to)."""
-    out = []
-    for document, place, packed in zip(doc_id.to_pylist(), start.to_pylist(), runs.to_pylist(), strict=True):
-        found, begin = [], 0
-        for first, end in np.frombuffer(packed, dtype=np.int64).reshape(-1, 2).tolist():
-            if first < document:
-                found += [place + begin, place + end]
-            begin = end
-        out.append(found)
-    return pa.array(out, pa.list_(pa.int64()))
-
-
-def repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """(doc_id, starts): where strings begin that an earlier document has too, as pairs (from, to)."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    shared = texts.mapInArrow(_contexts(length, anchor), "context long, doc_id long").groupBy("context").agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("context")
-    shared = small_or_shuffled(checkpointed(shared), BROADCAST_CONTEXTS)
-    rows = "context long, whole long, doc_id long, start long, segment binary"
-    found = stored(texts.mapInArrow(_segments(length, anchor), rows).join(shared, "context"))
-    distinct = found.groupBy("context", "whole", "segment").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    blocks = max(1, found.count() // BLOCK)
-    judged = distinct.groupBy(F.pmod("context", F.lit(blocks)).alias("block")).applyInArrow(
-        _judge(length), "context long, whole long, runs binary")
-    starts = F.arrow_udf(_repeated_starts, "array<bigint>")("doc_id", "start", "runs")
-    hits = found.drop("segment").join(judged, ["context", "whole"]).select("doc_id", starts.alias("starts"))
-    return hits.where("size(starts) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-
-
-def _cut(length: int):
-    def cut(text: pa.Array, starts: pa.Array) -> pa.Array:
-        kept, removed, spans = [], [], []
-        for body, places in zip(text.cast(pa.large_binary()).to_pylist(), starts.to_pylist(), strict=True):
-            body, places = body or b"", np.asarray(places or [], dtype=np.int64)
-            change = np.zeros(len(body) + 1, dtype=np.int64)
-            np.add.at(change, places[::2], 1)
-            np.add.at(change, np.minimum(places[1::2] + length - 1, len(body)), -1)
-            gone = np.cumsum(change)[:-1] > 0
-            kept.append(np.frombuffer(body, dtype=np.uint8)[~gone].tobytes())
-            removed.append(int(gone.sum()))
-            spans.append(int((np.diff(np.concatenate(([False], gone)).astype(np.int8)) == 1).sum()))
-        return pa.StructArray.from_arrays(
-            [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-            ["kept", "n_removed", "n_spans"])
-
-    return cut
+_JUDGED = pa.schema([("context", pa.int64()), ("whole", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()),
+                     ("first", pa.int64()), ("string", pa.int64())])
+
+
+def _earliest_of_varied(texts: DataFrame, varied: DataFrame, length: int) -> DataFrame:
+    """(context, whole, begin, end, first): earliest documents of strings in segments that differ within their context."""
+    pieces = varied.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("context", "whole", "start", "n")).alias("pieces"))
+    pieces = small_or_shuffled(stored(pieces), BROADCAST_DOCUMENTS)
+    cut = F.transform("pieces", lambda p: F.struct(p["context"].alias("context"), p["whole"].alias("whole"), F.substr(
+        F.col("text").cast("binary"), p["start"] + 1, p["n"] + (length - 1)).alias("segment")))
+    found = texts.join(pieces, ["doc_id", "text_key"]).select("doc_id", F.explode(cut).alias("piece")).select("doc_id", "piece.*")
+    distinct = stored(found.groupBy("context", "whole", "segment").agg(F.min("doc_id").alias("first_doc")))
+    many = distinct.groupBy("context").count().where(F.col("count") > VARIANTS).select("context", F.lit(True).alias("dealt"))
+    rows = distinct.join(small_or_shuffled(checkpointed(many)), "context", "left").withColumn("dealt", F.coalesce("dealt", F.lit(False)))
+    blocks = max(1, distinct.count() // BLOCK)
+    block = F.pmod(F.when(F.col("dealt"), F.xxhash64("context", "whole")).otherwise(F.xxhash64("context")), F.lit(blocks))
+    judged = stored(rows.groupBy(block.alias("block")).applyInArrow(
+        _judge(length), "context long, whole long, begin int, end int, first long, string long"))
+    columns = ["context", "whole", "begin", "end", "first"]
+    parts = judged.where("string is not null")
+    merged = parts.drop("first").join(parts.groupBy("context", "string").agg(F.min("first").alias("first")), ["context", "string"])
+    return judged.where("string is null").select(columns).union(merged.select(columns))
+
+
+def _covered(length: int):
+    """Bytes covered by strings, as sorted runs (from, to) without overlaps; each input holds first start and end of starts."""
+
+    def covered(runs: pa.Array) -> pa.Array:
+        out = []
+        for packed in runs.to_pylist():
+            values = np.sort(np.asarray(packed, dtype=np.int64))
+            begin, end = values >> 32, np.maximum.accumulate((values & 0xFFFFFFFF) + length - 1)
+            new = np.flatnonzero(np.append(True, begin[1:] > end[:-1]))
+            out.append(np.stack([begin[new], end[np.append(new[1:], len(end)) - 1]], axis=1).ravel())
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return covered
+
+
+def repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
+    """(doc_id, text_key, covered): bytes under strings that an earlier document has too, as pairs (from, to)."""
+    texts = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    shared = small_or_shuffled(checkpointed(shared_contexts(texts, length, anchor)), BROADCAST_CONTEXTS)
+    found = stored(texts.mapInArrow(
+        _segments(length, anchor), "context long, whole long, doc_id long, text_key long, start int, n int").join(shared, "context"))
+    owners = found.groupBy("context").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("whole") != F.max("whole")).alias("varied"))
+    owners = small_or_shuffled(stored(owners.where("first < last").drop("last")), BROADCAST_CONTEXTS)
+    here = found.join(owners, "context")
+    equal = here.where("not varied and first < doc_id").select("doc_id", "text_key", "start", (F.col("start") + F.col("n")).alias("end"))
+    varied = here.where("varied").drop("first", "varied")
+    judged = small_or_shuffled(stored(_earliest_of_varied(texts, varied, length)))
+    unequal = varied.join(judged, ["context", "whole"]).where("first < doc_id").select(
+        "doc_id", "text_key", (F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
+    run = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    runs = equal.union(unequal).groupBy("doc_id", "text_key").agg(F.collect_list(run).alias("runs"))
+    return runs.select("doc_id", "text_key", F.arrow_udf(_covered(length), "array<bigint>")("runs").alias("covered"))
+
+
+def _cut(text: pa.Array, covered: pa.Array) -> pa.Array:
+    kept, removed, spans = [], [], []
+    for body, places in zip(text.cast(pa.large_binary()).to_pylist(), covered.to_pylist(), strict=True):
+        body, places = body or b"", places or []
+        edges = [0, *places, len(body)]
+        kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
+        removed.append(len(body) - len(kept[-1]))
+        spans.append(len(places) // 2)
+    return pa.StructArray.from_arrays(
+        [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+        ["kept", "n_removed", "n_spans"])
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, n_bytes, kept, n_removed, n_spans): the bytes that stay of every text, in order."""
-    starts = small_or_shuffled(stored(repeated_strings(docs, length)), BROADCAST_DOCUMENTS)
-    joined = docs.select("doc_id", "text").join(starts, "doc_id", "left")
-    cut = F.arrow_udf(_cut(length), "struct<kept:binary,n_removed:bigint,n_spans:bigint>")("text", "starts")
+    covered = small_or_shuffled(stored(repeated_bytes(docs, length)), BROADCAST_DOCUMENTS)
+    joined = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(covered, ["doc_id", "text_key"], "left")
+    cut = F.arrow_udf(_cut, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")("text", "covered")
     return joined.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut.alias("cut")
                          ).select("doc_id", "n_bytes", "cut.*")
 

@@ -1,5 +1,6 @@
 """The corpus operators against brute-force versions, on small invented texts."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -105,17 +106,29 @@ def test_suffix_order_equals_sorting():
         assert [texts[w][i:] for w, i in order] == sorted(t[i:] for t in texts for i in range(len(t)))
 
 
-def test_removed_bytes_equal_a_search_of_all_strings(docs):
+@pytest.mark.parametrize("variants", [suffix_dedup.VARIANTS, 1])  # 1: all strings are sorted in blocks and merged
+def test_removed_bytes_equal_a_search_of_all_strings(docs, monkeypatch, variants):
+    monkeypatch.setattr(suffix_dedup, "VARIANTS", variants)
+    monkeypatch.setattr(suffix_dedup, "BLOCK", 50)
     texts = {r["doc_id"]: (r["text"] or "").encode() for r in docs.collect()}
-    first, kept = {}, {}
+    first, expected = {}, {}
     for d in sorted(texts):
         gone = set()
         for i in range(len(texts[d]) - 49):
             if first.setdefault(texts[d][i : i + 50], d) < d:
                 gone.update(range(i, i + 50))
-        kept[d] = bytes(b for i, b in enumerate(texts[d]) if i not in gone)
-    got = {r["doc_id"]: bytes(r["kept"]) for r in suffix_dedup.remove_repeats(docs).collect()}
-    assert got == kept
+        kept = bytes(b for i, b in enumerate(texts[d]) if i not in gone)
+        expected[d] = (len(texts[d]), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).hexdigest())
+    got = {r["doc_id"]: tuple(r)[1:] for r in suffix_dedup.repeats_report(docs).collect()}
+    assert got == expected
+
+
+def test_texts_of_one_document_lose_only_what_earlier_documents_have(spark):
+    line = "".join(chr(97 + i * i % 23) for i in range(80))
+    rows = [(1, line), (1, line), (1, "x" + line), (2, "--" + line), (2, "c"), (None, line), (2, None)]
+    got = suffix_dedup.repeats_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in got) == [
+        (0, 80, 0), (1, 80, 0), (1, 80, 0), (1, 81, 0), (2, 0, 0), (2, 1, 0), (2, 82, 80)]
 
 
 @pytest.mark.parametrize("at_once", [2_000_000, 2])
@@ -194,7 +207,10 @@ def test_word_runs_and_lines_are_counted(docs):
         w = re.findall(r"[^\x20\x09-\x0D]+", row["text"] or "")
         runs = Counter(zip(w, w[1:], w[2:], strict=False))
         covered = {i + k for i, r in enumerate(zip(w, w[1:], w[2:], strict=False)) if runs[r] > 1 for k in range(3)}
-        assert (got[row["doc_id"]]["n_words"], got[row["doc_id"]]["n_repeat_words"]) == (len(w), len(covered))
+        lines = [x for x in (row["text"] or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        expected = (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", row["text"] or "")), len(lines) - len(set(lines)),
+                    len(covered), len(w) < 50 or 100 * len(covered) > 50 * len(w))
+        assert tuple(got[row["doc_id"]])[1:7] == expected
 
 
 def test_bad_host_is_rejected(spark):
