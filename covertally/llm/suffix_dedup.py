@@ -42,7 +42,7 @@ from covertally.llm.tokens import Slice, mix, running_hash, slices
 LENGTH = 50
 ANCHOR = 12
 #: Contexts are sent to all executors up to this many.
-BROADCAST_CONTEXTS = 6_000_000
+BROADCAST_CONTEXTS = 1_500_000
 #: The repeats of so many documents are sent to all executors, so that texts need not move.
 BROADCAST_DOCUMENTS = 200_000
 #: Segments given to one task at a time, on average.

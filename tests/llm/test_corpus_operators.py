@@ -110,6 +110,7 @@ def test_suffix_order_equals_sorting():
 def test_removed_bytes_equal_a_search_of_all_strings(docs, monkeypatch, variants):
     monkeypatch.setattr(suffix_dedup, "VARIANTS", variants)
     monkeypatch.setattr(suffix_dedup, "BLOCK", 50)
+    monkeypatch.setattr(suffix_dedup, "BROADCAST_CONTEXTS", variants)  # 1: contexts are shuffled
     texts = {r["doc_id"]: (r["text"] or "").encode() for r in docs.collect()}
     first, expected = {}, {}
     for d in sorted(texts):
