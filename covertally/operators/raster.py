@@ -294,7 +294,8 @@ def tile_slices(iv: DataFrame, tiles: DataFrame, widths: list[int]) -> DataFrame
     lo = F.greatest("a", F.col("tile_col") * F.col("width"))
     hi = F.least("b", F.col("tile_col") * F.col("width") + F.col("width") - 1)
     pieces = pieces.select(*[c for c in pieces.columns if c not in ("a", "b")], lo.alias("a"), hi.alias("b"))
-    pieces = pieces.withColumnRenamed("width", "_piece_width")
+    # There are many more pieces than tiles, so they are counted before the join.
+    pieces = bounded_broadcast(pieces.withColumnRenamed("width", "_piece_width"))
     j = pieces.join(tiles.select("tile_row", "tile_col", "width", "values"), ["tile_row", "tile_col"]).where(
         F.col("width") == F.col("_piece_width")).drop("_piece_width")
     offset = (F.col("row") - F.col("tile_row") * F.col("width")) * F.col("width") + (
