@@ -73,8 +73,9 @@ def cover_fraction_reports_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Major and class fractions per piece, long and wide.
 
     One grouped aggregation of the histogram gives every piece's total and
-    its count per major and per class; it is checkpointed and feeds all
-    four exports.  Writes, per level, a long CSV (cell, unit, category,
+    its count per major and per class; it is checkpointed in ranges of cell
+    and unit and feeds all four exports, which only sort inside these ranges.
+    Writes, per level, a long CSV (cell, unit, category,
     fraction) and a wide CSV (one column per category, empty where absent),
     ordered by cell, unit and category; returns the long rows of both
     levels."""
@@ -84,14 +85,14 @@ def cover_fraction_reports_job(spark: SparkSession, tables_dir: str) -> DataFram
     root = storage_root(spark)
     checkpoint_dir(spark)
     levels = {"major": H.majors_of(legend), "class": H.classes_of(legend)}
-    wide = H.category_wide(t.cover_hist, H.code_lookup(legend), levels).checkpoint()
+    wide = H.category_wide(t.cover_hist, H.code_lookup(legend), levels).repartitionByRange("cell", "unit").checkpoint()
     longf = H.wide_to_long(wide, levels, with_level=True).select(
         "level", *H.PIECE, "category", "n", "fraction")
     for level, cats in levels.items():
         rows = longf.where(F.col("level") == level)
         write_report(rows, root, f"{level}_fractions_long", ["cell", "unit", "category", "fraction"],
-                     order=["cell", "unit", "category"])
+                     order=["cell", "unit", "category"], in_ranges=True)
         wide_level = H.wide_fractions(wide, level, cats)
         write_report(wide_level, root, f"{level}_fractions_wide", wide_level.columns,
-                     order=["cell", "unit", "county"])
+                     order=["cell", "unit", "county"], in_ranges=True)
     return longf

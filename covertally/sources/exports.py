@@ -14,15 +14,19 @@ ZONE_DIR = "zone_key"
 EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_report(df: DataFrame, root: str, name: str, columns: list[str], order: list[str] | None = None) -> str:
+def write_report(df: DataFrame, root: str, name: str, columns: list[str], order: list[str] | None = None,
+                 in_ranges: bool = False) -> str:
     """Export chosen columns as CSV with a header line (fields with commas
-    or quotes are quoted, inner quotes doubled).  Returns the folder."""
+    or quotes are quoted, inner quotes doubled).  Returns the folder.
+
+    With `in_ranges`, the partitions of `df` already hold successive ranges of
+    the first columns of `order`, so that rows are only sorted inside them."""
     spark = df.sparkSession
     version = new_version()
     path = version_path(root, name, version)
     out = df.select(*columns)
     if order:
-        out = out.orderBy(*order)
+        out = out.sortWithinPartitions(*order) if in_ranges else out.orderBy(*order)
     out.write.option("header", True).option("quote", '"').option("escape", '"').options(**EXACT_TEXT).csv(path)
     commit(spark, root, name, version, path, "csv")
     return path

@@ -1,10 +1,14 @@
 """Plans that must hold for tables much larger than those of the tests."""
 
+import re
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from covertally.operators import common
 from covertally.operators import raster as R
 from covertally.sources.catalog import checkpoint_dir
+from covertally.sources.exports import write_report
 from covertally.sources.tables import SCHEMAS
 
 
@@ -26,3 +30,13 @@ def test_many_intervals_are_shuffled_to_their_tiles(spark, monkeypatch):
     expected = [(r, a, v) for r in range(4) for a, v in ((2, [4 * r + 3, 4 * r + 4]), (4, [7, 7]))]
     for slices in (few, many):
         assert sorted((r["row"], r["a"], r["vals"]) for r in slices.collect()) == expected
+
+
+def test_report_of_ranges_is_sorted_as_a_whole(spark, tmp_path):
+    """Rows that lie in ranges are sorted where they are, and the files follow each other."""
+    rows = spark.range(400).selectExpr("cast(id * 7 % 20 as string) as cell", "cast(id * 3 % 400 as string) as name")
+    ranges = rows.repartitionByRange(4, "cell")
+    folder = write_report(ranges, str(tmp_path), "names", ["cell", "name"], order=["cell", "name"], in_ranges=True)
+    files = sorted(f for f in Path(re.sub("^file:", "", folder)).iterdir() if f.name.startswith("part-"))
+    lines = [tuple(line.split(",")) for f in files for line in f.read_text().splitlines()[1:]]
+    assert len(files) > 1 and lines == sorted(map(tuple, rows.collect()))
