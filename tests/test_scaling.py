@@ -6,10 +6,12 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from covertally.operators import common
+from covertally.operators import histogram as H
 from covertally.operators import raster as R
 from covertally.sources.catalog import checkpoint_dir
 from covertally.sources.exports import write_report
 from covertally.sources.tables import SCHEMAS
+from tests import fixtures
 
 
 def _plan(df) -> str:
@@ -32,6 +34,17 @@ def test_many_intervals_are_shuffled_to_their_tiles(spark, monkeypatch):
         assert sorted((r["row"], r["a"], r["vals"]) for r in slices.collect()) == expected
 
 
+def test_code_fractions_sum_after_the_shuffle(spark):
+    """Before it, a task would hold nearly all rows that it reads."""
+    table = f"{checkpoint_dir(spark)}/code-fractions"
+    fixtures.hist(spark).write.parquet(table)
+    shares = H.code_fractions(spark.read.schema(SCHEMAS["cover_hist"]).parquet(table))
+    below_exchanges = _plan(shares).rsplit("Exchange hashpartitioning", 1)[1]
+    assert "Aggregate" not in below_exchanges and "FileScan" in below_exchanges
+    found = {(r["cell"], r["code"]): (r["n"], str(r["fraction"])) for r in shares.where("county = '001' and unit = '045'").collect()}
+    assert found == {("10_20", 11): (29, "0.15"), ("10_20", 21): (71, "0.36"), ("10_20", 82): (100, "0.50"), ("no data", 81): (3, "1.00")}
+
+
 def test_report_of_ranges_is_sorted_as_a_whole(spark, tmp_path):
     """Rows that lie in ranges are sorted where they are, and the files follow each other."""
     rows = spark.range(400).selectExpr("cast(id * 7 % 20 as string) as cell", "cast(id * 3 % 400 as string) as name")
