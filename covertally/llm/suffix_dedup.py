@@ -14,12 +14,14 @@ sorted again.
 Only text that can match is sorted. Every string of `LENGTH` bytes has an anchor,
 the `ANCHOR` bytes in it with the smallest hash, so equal strings have equal
 anchors. The strings with the same anchor form a segment of text, known by a hash
-of the anchor's surroundings (its context) and one of the whole segment. Contexts
-that occur once are dropped. Where all segments of a context are equal, the
-earliest document is known without their text. Only segments that differ within
-their context are cut out of the texts and sorted. A context with very many
-different segments is sorted in blocks, and the earliest documents of each string
-are then merged.
+of the anchor's surroundings (its context) and one of the whole segment. A filter
+of bounded size holds the contexts that occur more than once; segments that it
+rules out are never shuffled. The others are compared by context, and very
+frequent contexts, which would fill a task, by an aggregation. Where all segments
+of a context are equal, the earliest document is known without their text. Of
+segments that differ within their context, one of each kind is cut out of the
+texts and sorted. A context with very many different segments is sorted in
+blocks, and the earliest documents of each string are then merged.
 
 Null texts are empty. Rows with the same id count as one document: they take
 nothing from each other, and each loses what earlier documents have.
@@ -41,7 +43,7 @@ from covertally.llm.tokens import Slice, mix, running_hash, slices
 
 LENGTH = 50
 ANCHOR = 12
-#: Contexts are sent to all executors up to this many.
+#: Frequent contexts are sent to all executors up to this many.
 BROADCAST_CONTEXTS = 1_500_000
 #: The repeats of so many documents are sent to all executors, so that texts need not move.
 BROADCAST_DOCUMENTS = 200_000
@@ -50,12 +52,18 @@ BLOCK = 5_000
 #: A context with more different segments than this is sorted in blocks.
 VARIANTS = 1_000
 #: Bytes of text whose contexts are compared by one task at a time.
-BUCKET_BYTES = 1 << 27
+BUCKET_BYTES = 1 << 25
+#: The filter of repeated contexts has at most so many bits; past that it lets more segments through.
+FILTER_BITS = 1 << 29
+#: A context with more marks than this is frequent. A task gives it one for each of the first two segments, and for each `MARKED`th.
+FREQUENT = 1_000
+MARKED = 100
 
 _PLACE_BITS = np.uint64(31)
 _CONTEXT_BITS = 48
-#: Context hashes held by a task before it passes them on.
+#: Context hashes, and segments, held by a task before it passes them on.
 _HELD = 1 << 22
+_HELD_SEGMENTS = 1 << 20
 
 
 def suffix_order(texts: list[bytes]) -> list[tuple[int, int]]:
@@ -181,9 +189,10 @@ def _contexts(length: int, anchor: int, buckets: int):
 
     def packed(held: list[np.ndarray]) -> pa.RecordBatch:
         values = np.sort(np.concatenate(held))
-        keep = np.ones(len(values), dtype=bool)
-        keep[2:] = values[2:] != values[:-2]  # two of a kind tell that it is repeated
-        values = values[keep]
+        place = np.arange(len(values))
+        begin = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        place -= np.repeat(begin, np.diff(np.append(begin, len(values))))
+        values = values[(place < 2) | (place % MARKED == 0)]  # two of a kind tell that it is repeated
         bucket = values // width
         rest = (values - bucket * width).view(np.uint8).reshape(-1, 8)[:, :5]
         cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(values)]
@@ -206,41 +215,133 @@ def _contexts(length: int, anchor: int, buckets: int):
     return rows
 
 
-def _repeated(buckets: int):
+def _repeated(buckets: int, bits: int, frequent: int):
     def repeated(block: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, dtype=np.uint8).reshape(5, -1).T for x in block.column("hashes").to_pylist()]
         values = np.zeros((sum(map(len, parts)), 8), dtype=np.uint8)
         np.concatenate(parts, out=values[:, :5])
-        values = np.sort(values.view(np.int64).ravel())
-        values = np.unique(values[1:][values[1:] == values[:-1]]) + block.column("bucket")[0].as_py() * _bucket_width(buckets)
-        return pa.table({"context": values})
+        values, marks = np.unique(values.view(np.int64).ravel(), return_counts=True)
+        held = np.zeros(bits // buckets, dtype=bool)
+        held[values[marks > 1] // ((1 << _CONTEXT_BITS) // bits)] = True
+        bucket = block.column("bucket")[0].as_py()
+        return pa.table({"bucket": [bucket], "held": [np.packbits(held, bitorder="little").tobytes()],
+                         "frequent": [values[marks > frequent] + bucket * _bucket_width(buckets)]})
 
     return repeated
 
 
-def shared_contexts(texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """Contexts that occur at least twice."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(256, size // BUCKET_BYTES)
+def repeated_contexts(texts: DataFrame, length: int, anchor: int, buckets: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A filter of `bits` bits, by the value of a context, that holds all contexts that occur at least twice; and the frequent ones."""
     hashes = texts.select("text").mapInArrow(_contexts(length, anchor, buckets), "bucket long, hashes binary")
-    return hashes.groupBy("bucket").applyInArrow(_repeated(buckets), "context long")
+    found = hashes.groupBy("bucket").applyInArrow(
+        _repeated(buckets, bits, FREQUENT), "bucket long, held binary, frequent array<long>").collect()
+    held = np.zeros((buckets, bits // buckets // 8), dtype=np.uint8)
+    for row in found:
+        held[row["bucket"]] = np.frombuffer(row["held"], dtype=np.uint8)
+    return held.ravel(), np.array(sorted(c for row in found for c in row["frequent"]), dtype=np.int64)
+
+
+_SEGMENT = ["context", "whole", "doc_id", "text_key", "start", "n"]
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Integers as bytes, all lowest bytes first: the high ones, often equal, then compress well."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, dtype=np.uint8).reshape(8, -1).T for x in parts.to_pylist()]).copy("C").view(np.int64).ravel()
+
 
+def _segments(length: int, anchor: int, buckets: int, repeated):
+    """Segments whose context the (broadcast) filter holds, packed by bucket; those of frequent contexts in buckets past the others."""
+
+    def packed(held: list[tuple[np.ndarray, ...]], frequent: np.ndarray) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+        bucket = columns[0] // _bucket_width(buckets)
+        bucket[np.isin(columns[0], frequent)] = buckets + int(columns[2][0]) % buckets
+        order = np.argsort(bucket, kind="stable")
+        bucket, columns = bucket[order], [c[order] for c in columns]
+        cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(bucket)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[cuts[:-1]])] + [pa.array([_packed(c[a:b]) for a, b in pairwise(cuts)], pa.binary()) for c in columns],
+            ["bucket", *_SEGMENT])
 
-def _segments(length: int, anchor: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, frequent = repeated.value
+        width = (1 << _CONTEXT_BITS) // (len(bits) * 8)
+        held, size = [], 0
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
             for part in slices(batch.column("text")):
                 for first, last, context, whole in _halves(part, length, anchor):
+                    bit = context // width
+                    at = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+                    if not len(at):
+                        continue
+                    first, last = first[at], last[at]
                     row = np.searchsorted(part.offsets, first, side="right") - 1
-                    columns = (context, whole, ids[part.first + row], keys[part.first + row],
-                               (first - part.offsets[row]).astype(np.int32), (last - first + 1).astype(np.int32))
-                    yield pa.RecordBatch.from_arrays(
-                        list(map(pa.array, columns)), ["context", "whole", "doc_id", "text_key", "start", "n"])
+                    held.append((context[at], whole[at], ids[part.first + row], keys[part.first + row],
+                                 first - part.offsets[row], last - first + 1))
+                    size += len(at)
+                if size > _HELD_SEGMENTS:
+                    yield packed(held, frequent)
+                    held, size = [], 0
+        if size:
+            yield packed(held, frequent)
 
     return rows
 
 
+def _compared(buckets: int):
+    """Segments that an earlier document has too, or that differ within a context of several documents.
+
+    Those of frequent contexts are passed on as they are, with null for `varied`."""
+
+    def compared(block: pa.Table) -> pa.Table:
+        columns = [_unpacked(block.column(c)) for c in _SEGMENT]
+        if block.column("bucket")[0].as_py() >= buckets:
+            varied = pa.nulls(len(columns[0]), pa.bool_())
+        else:
+            order = np.argsort(columns[0])
+            context, whole, doc = (c[order] for c in columns[:3])
+            begin = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+            size = np.diff(np.append(begin, len(context)))
+            first, last = np.minimum.reduceat(doc, begin), np.maximum.reduceat(doc, begin)
+            differ = np.repeat(np.minimum.reduceat(whole, begin) != np.maximum.reduceat(whole, begin), size)
+            keep = np.repeat(first < last, size) & (differ | (doc > np.repeat(first, size)))
+            columns, varied = [c[order[keep]] for c in columns], differ[keep]
+            for c in columns[:2]:
+                c[~varied] = 0  # not needed any more
+        return pa.table([pa.array(c, t) for c, t in zip([*columns, varied], _COMPARED.types, strict=True)], schema=_COMPARED)
+
+    return compared
+
+
+_COMPARED = pa.schema([("context", pa.int64()), ("whole", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()),
+                       ("start", pa.int32()), ("n", pa.int32()), ("varied", pa.bool_())])
+
+
+def shared_segments(texts: DataFrame, length: int, anchor: int) -> DataFrame:
+    """(context, whole, doc_id, text_key, start, n, varied): segments that may hold strings of an earlier document.
+
+    Where `varied` is false, the whole segment is in an earlier document."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 << (max(256, size // BUCKET_BYTES) - 1).bit_length()
+    bits = max(8 * buckets, min(FILTER_BITS, 1 << (size // 4).bit_length()))
+    repeated = texts.sparkSession.sparkContext.broadcast(repeated_contexts(texts, length, anchor, buckets, bits))
+    packed = texts.select("doc_id", "text_key", "text").mapInArrow(
+        _segments(length, anchor, buckets, repeated), "bucket long, " + ", ".join(f"{c} binary" for c in _SEGMENT))
+    found = stored(packed.groupBy("bucket").applyInArrow(
+        _compared(buckets), "context long, whole long, doc_id long, text_key long, start int, n int, varied boolean"))
+    apart = found.where("varied is null").drop("varied")
+    owners = apart.groupBy("context").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("whole") != F.max("whole")).alias("varied"))
+    owners = small_or_shuffled(stored(owners.where("first < last").drop("last")), BROADCAST_CONTEXTS)
+    frequent = apart.join(owners, "context").where("varied or first < doc_id").drop("first")
+    return found.where("varied is not null").unionByName(frequent)
+
+
 def _judge(length: int):
     """Earliest documents of the strings in each segment, as runs of strings with the same one.
 
@@ -248,8 +349,11 @@ def _judge(length: int):
     """
 
     def judge(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("context", "ascending")])
-        context, whole = block.column("context").to_numpy(), block.column("whole").to_numpy()
+        order = np.lexsort((block.column("whole").to_numpy(), block.column("context").to_numpy()))
+        context, whole = (block.column(c).to_numpy()[order] for c in ("context", "whole"))
+        # Repeated rows of the table give a segment more than once.
+        new = np.append(True, (context[1:] != context[:-1]) | (whole[1:] != whole[:-1]))
+        block, context, whole = block.take(pa.array(order[new])), context[new], whole[new]
         documents, segments = block.column("first_doc").to_pylist(), block.column("segment").to_pylist()
         dealt = block.column("dealt").to_pylist()
         cuts = [0, *(np.flatnonzero(np.diff(context)) + 1).tolist(), len(context)]
@@ -275,12 +379,14 @@ _JUDGED = pa.schema([("context", pa.int64()), ("whole", pa.int64()), ("begin", p
 
 def _earliest_of_varied(texts: DataFrame, varied: DataFrame, length: int) -> DataFrame:
     """(context, whole, begin, end, first): earliest documents of strings in segments that differ within their context."""
-    pieces = varied.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("context", "whole", "start", "n")).alias("pieces"))
+    kinds = varied.groupBy("context", "whole").agg(
+        F.min("doc_id").alias("first_doc"), *[F.first(c).alias(c) for c in ("doc_id", "text_key", "start", "n")])
+    pieces = kinds.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("context", "whole", "first_doc", "start", "n")).alias("pieces"))
     pieces = small_or_shuffled(stored(pieces), BROADCAST_DOCUMENTS)
-    cut = F.transform("pieces", lambda p: F.struct(p["context"].alias("context"), p["whole"].alias("whole"), F.substr(
-        F.col("text").cast("binary"), p["start"] + 1, p["n"] + (length - 1)).alias("segment")))
-    found = texts.join(pieces, ["doc_id", "text_key"]).select("doc_id", F.explode(cut).alias("piece")).select("doc_id", "piece.*")
-    distinct = stored(found.groupBy("context", "whole", "segment").agg(F.min("doc_id").alias("first_doc")))
+    cut = F.transform("pieces", lambda p: F.struct(
+        p["context"].alias("context"), p["whole"].alias("whole"), p["first_doc"].alias("first_doc"),
+        F.substr(F.col("text").cast("binary"), p["start"] + 1, p["n"] + (length - 1)).alias("segment")))
+    distinct = stored(texts.join(pieces, ["doc_id", "text_key"]).select(F.explode(cut).alias("piece")).select("piece.*"))
     many = distinct.groupBy("context").count().where(F.col("count") > VARIANTS).select("context", F.lit(True).alias("dealt"))
     rows = distinct.join(small_or_shuffled(checkpointed(many)), "context", "left").withColumn("dealt", F.coalesce("dealt", F.lit(False)))
     blocks = max(1, distinct.count() // BLOCK)
@@ -308,19 +414,18 @@ def _covered(length: int):
     return covered
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """With text_key, which tells texts with the same id apart: 0 if no id is repeated, since hashes take much space."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    return docs.withColumn("text_key", F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64("text"))
+
+
 def repeated_bytes(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
-    """(doc_id, text_key, covered): bytes under strings that an earlier document has too, as pairs (from, to)."""
-    texts = docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    shared = small_or_shuffled(checkpointed(shared_contexts(texts, length, anchor)), BROADCAST_CONTEXTS)
-    found = stored(texts.mapInArrow(
-        _segments(length, anchor), "context long, whole long, doc_id long, text_key long, start int, n int").join(shared, "context"))
-    owners = found.groupBy("context").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("whole") != F.max("whole")).alias("varied"))
-    owners = small_or_shuffled(stored(owners.where("first < last").drop("last")), BROADCAST_CONTEXTS)
-    here = found.join(owners, "context")
-    equal = here.where("not varied and first < doc_id").select("doc_id", "text_key", "start", (F.col("start") + F.col("n")).alias("end"))
-    varied = here.where("varied").drop("first", "varied")
+    """(doc_id, text_key, covered): bytes under strings that an earlier document has too, as pairs (from, to); `docs` are keyed."""
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "text_key")
+    here = shared_segments(texts, length, anchor)
+    equal = here.where("not varied").select("doc_id", "text_key", "start", (F.col("start") + F.col("n")).alias("end"))
+    varied = here.where("varied").drop("varied")
     judged = small_or_shuffled(stored(_earliest_of_varied(texts, varied, length)))
     unequal = varied.join(judged, ["context", "whole"]).where("first < doc_id").select(
         "doc_id", "text_key", (F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end")).alias("end"))
@@ -344,8 +449,9 @@ def _cut(text: pa.Array, covered: pa.Array) -> pa.Array:
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, n_bytes, kept, n_removed, n_spans): the bytes that stay of every text, in order."""
+    docs = keyed(docs.select("doc_id", "text"))
     covered = small_or_shuffled(stored(repeated_bytes(docs, length)), BROADCAST_DOCUMENTS)
-    joined = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(covered, ["doc_id", "text_key"], "left")
+    joined = docs.join(covered, ["doc_id", "text_key"], "left")
     cut = F.arrow_udf(_cut, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")("text", "covered")
     return joined.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut.alias("cut")
                          ).select("doc_id", "n_bytes", "cut.*")

@@ -124,6 +124,25 @@ def test_removed_bytes_equal_a_search_of_all_strings(docs, monkeypatch, variants
     assert got == expected
 
 
+def test_frequent_contexts_give_the_same_bytes(docs, monkeypatch):
+    expected = sorted(suffix_dedup.repeats_report(docs).collect())
+    monkeypatch.setattr(suffix_dedup, "FREQUENT", 3)
+    assert sorted(suffix_dedup.repeats_report(docs).collect()) == expected
+
+
+def test_only_segments_of_repeated_contexts_are_shuffled(spark):
+    """Made-up random texts, two of which share a passage; the filter has room for few wrong guesses."""
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("abcdefghijklmnop") for _ in range(3000)) for _ in range(40)]
+    texts[7] = texts[7][:1000] + texts[3][1000:1300] + texts[7][1300:]
+    docs = suffix_dedup.keyed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    repeated = spark.sparkContext.broadcast(suffix_dedup.repeated_contexts(docs, 50, 12, 256, 1 << 20))
+    packed = docs.mapInArrow(suffix_dedup._segments(50, 12, 256, repeated), "bucket long, " + ", ".join(
+        f"{c} binary" for c in suffix_dedup._SEGMENT))
+    moved = packed.select((F.sum(F.octet_length("context")) / 8).cast("long")).first()[0]
+    assert 20 <= moved < 120  # of about 11,000
+
+
 def test_texts_of_one_document_lose_only_what_earlier_documents_have(spark):
     line = "".join(chr(97 + i * i % 23) for i in range(80))
     rows = [(1, line), (1, line), (1, "x" + line), (2, "--" + line), (2, "c"), (None, line), (2, None)]
