@@ -61,9 +61,11 @@ MARKED = 100
 
 _PLACE_BITS = np.uint64(31)
 _CONTEXT_BITS = 48
-#: Context hashes, and segments, held by a task before it passes them on.
-_HELD = 1 << 22
-_HELD_SEGMENTS = 1 << 20
+#: Context hashes, and segments, held by a task before it passes them on: sorting and packing takes several times their 8 and 48 bytes.
+_HELD = 1 << 20
+_HELD_SEGMENTS = 1 << 18
+#: Bytes of text hashed at a time; each takes dozens of bytes of memory meanwhile.
+_HASHED = 1 << 19
 
 
 def suffix_order(texts: list[bytes]) -> list[tuple[int, int]]:
@@ -202,7 +204,7 @@ def _contexts(length: int, anchor: int, buckets: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), _HASHED):
                 for _, _, context, _ in _halves(part, length, anchor):
                     held.append(context)
                     size += len(context)
@@ -273,7 +275,7 @@ def _segments(length: int, anchor: int, buckets: int, repeated):
         held, size = [], 0
         for batch in batches:
             ids, keys = batch.column("doc_id").to_numpy(), batch.column("text_key").to_numpy()
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), _HASHED):
                 for first, last, context, whole in _halves(part, length, anchor):
                     bit = context // width
                     at = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
