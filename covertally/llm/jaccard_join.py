@@ -288,7 +288,9 @@ def similar_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT) ->
         F.min("file").alias("file"), F.count("*").alias("times")).select("file", "first", "times"))
     shared = stored(filed.join(small_or_shuffled(files, BROADCAST_FILES), "file").select("file", "first", "times", "node", "n"))
     involved = small_or_shuffled(checkpointed(shared.select(F.col("node").alias("doc_id")).distinct()))
-    compared = stored(texts.join(involved, "doc_id").select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"]))
+    compared = texts.join(involved, "doc_id").select(F.col("doc_id").alias("node"), "text")
+    if not described.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        compared = stored(compared.dropDuplicates(["node"]))  # else the texts are read again where they are, which takes no disk
     stars = shared.where("node > first").groupBy(F.col("first").alias("query"), "node").agg(
         F.sum("times").alias("together"), F.max(_together(F.col("n"), percent)).alias("needed")).where("together >= needed")
     links = checkpointed(_links(_pair_blocks(stars.select("query", "node")), compared, size, percent))

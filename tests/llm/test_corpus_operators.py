@@ -92,6 +92,15 @@ def test_a_file_of_many_variants_loses_no_link(spark, monkeypatch):
     assert 1 < len(set(group)) < 70 and got == dict(enumerate(group))
 
 
+def test_comparing_sets_stores_no_texts(docs, monkeypatch):
+    kept = []
+    monkeypatch.setattr(jaccard_join, "stored", lambda frame: kept.append(frame.columns) or checkpointed(frame))
+    once = jaccard_join.similar_groups(docs).distinct().collect()
+    assert kept and not any("text" in columns for columns in kept)
+    twice = jaccard_join.similar_groups(docs.union(docs)).distinct().collect()  # rows with the same id are one document
+    assert sorted(once) == sorted(twice)
+
+
 def test_search_finds_all_sets_with_enough_in_common():
     rng = np.random.default_rng(3)
     for _ in range(50):
