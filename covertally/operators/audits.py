@@ -144,7 +144,7 @@ def ring_problems(layer: DataFrame, name: str, size: float = V.DEFAULT_BUCKET) -
                            F.greatest(p + "x0", p + "x1"), F.greatest(p + "y0", p + "y1"), size)
 
     ea, eb = side("a"), side("b")
-    j = ea.join(eb.drop("np"), ["id", "ring", "bx", "by"]).where(F.col("ak") < F.col("bk"))
+    j = bounded_broadcast(ea).join(eb.drop("np"), ["id", "ring", "bx", "by"]).where(F.col("ak") < F.col("bk"))
     last = F.col("np") - 2
     adjacent = (F.col("bk") == F.col("ak") + 1) | ((F.col("ak") == 0) & (F.col("bk") == last))
     xl = F.greatest(F.least("ax0", "ax1"), F.least("bx0", "bx1"))

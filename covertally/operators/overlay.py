@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from covertally.operators.common import bounded_broadcast
 from covertally.operators.vector import DEFAULT_BUCKET, _bands, _bucketed, _orient, box_pairs, edge_rows, ring_rows
 from covertally.sources.catalog import checkpoint_dir
 
@@ -198,7 +199,7 @@ def touching_pairs(a: DataFrame, b: DataFrame, pairs: DataFrame, size: float = D
         return _bucketed(e, F.least(p + "x0", p + "x1"), F.least(p + "y0", p + "y1"),
                          F.greatest(p + "x0", p + "x1"), F.greatest(p + "y0", p + "y1"), size)
 
-    met = edges(a, pairs, "a_id", "a").join(edges(b, pairs, "b_id", "b"), ["bx", "by"]).join(pairs.select("a_id", "b_id"), ["a_id", "b_id"])
+    met = bounded_broadcast(edges(a, pairs, "a_id", "a")).join(edges(b, pairs, "b_id", "b"), ["bx", "by"]).join(pairs.select("a_id", "b_id"), ["a_id", "b_id"])
     left, right = F.greatest(F.least("ax0", "ax1"), F.least("bx0", "bx1")), F.least(F.greatest("ax0", "ax1"), F.greatest("bx0", "bx1"))
     low, high = F.greatest(F.least("ay0", "ay1"), F.least("by0", "by1")), F.least(F.greatest("ay0", "ay1"), F.greatest("by0", "by1"))
     met = met.where((left <= right) & (low <= high) & (F.floor(left / size) == F.col("bx")) & (F.floor(low / size) == F.col("by")))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covertally.functions.lattice import DEFAULT_LATTICE, Lattice
+from covertally.operators.common import bounded_broadcast
 
 # Side in metres of the square buckets used to pair edges and boxes.
 DEFAULT_BUCKET = 4000.0
@@ -220,7 +221,8 @@ def box_pairs(a: DataFrame, b: DataFrame, size: float = DEFAULT_BUCKET) -> DataF
                    F.col("be").alias("ae"), F.col("bn").alias("an"))
     bb = bb.select("b_id", "bx", "by", F.col("bw").alias("bw_"), F.col("bs").alias("bs_"),
                    F.col("be").alias("be_"), F.col("bn").alias("bn_"))
-    j = ba.join(bb, ["bx", "by"])
+    # A few wide polygons lie in very many buckets, so these are counted before the join.
+    j = bounded_broadcast(ba).join(bb, ["bx", "by"])
     xl, xr = F.greatest("aw", "bw_"), F.least("ae", "be_")
     yb, yt = F.greatest("as_", "bs_"), F.least("an", "bn_")
     return j.where(

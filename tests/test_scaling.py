@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from covertally.operators import common
 from covertally.operators import histogram as H
+from covertally.operators import overlay as O
 from covertally.operators import raster as R
+from covertally.operators import vector as V
 from covertally.sources.catalog import checkpoint_dir
 from covertally.sources.exports import write_report
 from covertally.sources.tables import SCHEMAS
@@ -34,6 +36,24 @@ def test_many_intervals_are_shuffled_to_their_tiles(spark, monkeypatch):
         assert sorted((r["row"], r["a"], r["vals"]) for r in slices.collect()) == expected
 
 
+def test_buckets_of_wide_polygons_are_shuffled(spark, monkeypatch):
+    """One wide polygon lies in many buckets, while its estimated size stays that of a few vertices."""
+    def square(i, x, y, side):
+        return i, [[{"x": float(x + a), "y": float(y + b)} for a, b in ((0, 0), (side, 0), (side, side), (0, side), (0, 0))]]
+
+    layer = "id bigint, rings array<array<struct<x:double,y:double>>>"
+    wide = spark.createDataFrame([square(1, 0, 0, 60)], layer)
+    others = spark.createDataFrame([square(1, 5, 5, 20), square(2, 60, 60, 20), square(3, 90, 0, 20)], layer)
+    few = V.box_pairs(wide, others, 10.0)
+    monkeypatch.setattr(common.bounded_broadcast, "__defaults__", (20,))  # the square lies in 49 buckets, its edges in 28
+    many = V.box_pairs(wide, others, 10.0)
+    assert "BroadcastHashJoin" in _plan(few)
+    assert "SortMergeJoin" in _plan(many) and "Broadcast" not in _plan(many)
+    expected = [(1, 1, 5.0, 25.0, 5.0, 25.0), (1, 2, 60.0, 60.0, 60.0, 60.0)]
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect())) == expected
+    assert sorted(map(tuple, O.overlay_pairs(wide, others, 10.0).collect())) == [(1, 1, 400.0), (1, 2, 0.0)]
+
+
 def test_code_fractions_sum_after_the_shuffle(spark):
     """Before it, a task would hold nearly all rows that it reads."""
     table = f"{checkpoint_dir(spark)}/code-fractions"
